@@ -141,14 +141,29 @@ def distinct_profile(df: DataFrame) -> DataFrame:
     return _unpivot(wide, df.columns, "n_distinct")
 
 
-def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts per column (mergeable, one pass), nulls as one value."""
+def approx_distinct_profile(df: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
+    """Distinct counts per column from HyperLogLog++ sketches, nulls as one value.
+
+    Sketches are fixed-size and merge map-side, so one pass over the feed
+    costs no shuffle of values. Columns whose estimate is at most
+    ``exact_below`` are recounted exactly in a second, narrow pass: few
+    distinct values survive map-side deduplication, so it stays cheap, and
+    small counts come out exact.
+    """
     aggs = []
     for c in df.columns:
         col = F.col(f"`{c}`")
         aggs.append((F.approx_count_distinct(col, rsd) + F.max(col.isNull().cast("int"))).alias(c))
-    wide = df.agg(*aggs)
-    return _unpivot(wide, df.columns, "n_distinct_approx")
+    approx = df.agg(*aggs).first().asDict()
+    small = [c for c, v in approx.items() if v is not None and v <= exact_below]
+    exact = {}
+    if small:
+        exact_aggs = [
+            (F.count_distinct(F.col(f"`{c}`")) + F.max(F.col(f"`{c}`").isNull().cast("int"))).alias(c) for c in small
+        ]
+        exact = df.select(*[F.col(f"`{c}`") for c in small]).agg(*exact_aggs).first().asDict()
+    rows = [(c, int(exact.get(c, approx[c]) or 0)) for c in df.columns]
+    return df.sparkSession.createDataFrame(rows, "column_name string, n_distinct_approx bigint")
 
 
 def _unpivot(wide: DataFrame, columns: list[str], value_name: str) -> DataFrame:

@@ -171,3 +171,60 @@ class Pipeline:
             lambda: tr.trip_samples(self.departure_matches(), self.tolerances(), self.params.last_train_date),
             partition_by=["split"],
         )
+
+    # -- features, models -------------------------------------------------
+    def segment_means(self) -> DataFrame:
+        from ridetime.operators.features import segment_means
+
+        return self.stage("segment_means", lambda: segment_means(self.trip_samples()))
+
+    def encoded(self) -> DataFrame:
+        from ridetime.operators.features import encode
+
+        return self.stage(
+            "encoded_samples",
+            lambda: encode(self.trip_samples(), self.route_vocabulary(), self.segment_means()),
+            partition_by=["split"],
+        )
+
+    def model_dir(self) -> str:
+        return f"{self.work_dir}/network_model"
+
+    def network_model(self, params=None):
+        """The fitted network model, trained once and saved with its vocabulary and means."""
+        from ridetime.operators.models import GBTParams, NetworkModel, fit_network_model
+
+        path = self.model_dir()
+        if "network_model" not in self._memo:
+            if not is_complete(self.spark, f"{path}/global_mean"):
+                train = self.encoded().filter("split = 'train'")
+                m = fit_network_model(train, self.route_vocabulary(), self.segment_means(), params or GBTParams())
+                m.save(path)
+            self._memo["network_model"] = NetworkModel.load(self.spark, path)
+        return self._memo["network_model"]
+
+    def test_predictions(self) -> DataFrame:
+        def build():
+            test = self.encoded().filter("split = 'test'")
+            return self.network_model().score(test).select(
+                "route", "depart_id", "dest_id", "plate", "departure_time", "subset", "label", "predicted"
+            )
+
+        return self.stage("test_predictions", build)
+
+    # -- corrections ------------------------------------------------------
+    def corrected_stops(self) -> DataFrame:
+        from ridetime.operators.corrections import remove_stops
+
+        return self.stage("corrected_stops", lambda: remove_stops(self.selected_stops(), self.source("network_overrides")))
+
+    def corrected_tolerances(self) -> DataFrame:
+        from ridetime.operators.corrections import carry_tolerances
+        from ridetime.operators.network import segments as make_segments
+
+        def build():
+            segs = make_segments(self.corrected_stops())
+            matches = tr.departure_matches(self.clean_events(), segs, self.params.max_tolerance_h * 3600)
+            return carry_tolerances(segs, self.tolerances(), matches, self.params.max_tolerance_h)
+
+        return self.stage("corrected_tolerances", build)
