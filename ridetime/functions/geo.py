@@ -18,7 +18,8 @@ def haversine_m(lat1, lon1, lat2, lon2, radius_m: float = EARTH_RADIUS_M) -> Col
     dphi = p2 - p1
     dlmb = F.radians(_c(lon2)) - F.radians(_c(lon1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * radius_m) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    # least() skips nulls, so guard them: a missing coordinate gives a null distance.
+    return F.when(a.isNotNull(), F.lit(2 * radius_m) * F.asin(F.sqrt(F.least(F.lit(1.0), a))))
 
 
 def unit_xyz(lat, lon) -> tuple[Column, Column, Column]:
@@ -29,4 +30,4 @@ def unit_xyz(lat, lon) -> tuple[Column, Column, Column]:
 
 def chord_to_arc_m(chord: Column, radius_m: float = EARTH_RADIUS_M) -> Column:
     """Arc length in metres of a chord measured on the unit sphere."""
-    return F.lit(2 * radius_m) * F.asin(F.least(F.lit(1.0), chord / 2))
+    return F.when(chord.isNotNull(), F.lit(2 * radius_m) * F.asin(F.least(F.lit(1.0), chord / 2)))

@@ -39,12 +39,16 @@ def time_split(trips: DataFrame, last_train_date: str = LAST_TRAIN_DATE) -> Data
 
 
 def segment_means(trips: DataFrame) -> DataFrame:
-    """Unsmoothed mean, count and sample standard deviation of training minutes per segment."""
+    """Unsmoothed mean, count and sample standard deviation of training minutes per segment.
+
+    The mean sums whole seconds before dividing, so it does not depend on
+    the order in which partitions are combined.
+    """
     return (
         trips.filter(F.col("split") == "train")
         .groupBy(*SEG)
         .agg(
-            F.avg("travel_minutes").alias("mean_minutes"),
+            (F.sum("travel_s") / (F.count(F.lit(1)) * 60.0)).alias("mean_minutes"),
             F.count(F.lit(1)).alias("n_trips"),
             F.stddev_samp("travel_minutes").alias("sd_minutes"),
         )
@@ -63,7 +67,7 @@ def encode(trips: DataFrame, vocabulary: DataFrame, means: DataFrame, weekend_we
         F.col("minutes_from_midnight").cast("int").alias("minutes_from_midnight"),
         weekday_code_of_name("day_of_week").alias("weekday"),
         "weight", "subset", F.col("travel_minutes").alias("label"),
-        "plate", "departure_time",
+        "plate", "departure_time", "travel_s",
     )
 
 

@@ -131,6 +131,7 @@ def trip_samples(matches: DataFrame, tolerances: DataFrame, last_train_date: str
     out = kept.select(
         *SEG, "plate", "departure_time", "arrival_time",
         (F.col("gap_s") / 60.0).alias("travel_minutes"),
+        F.col("gap_s").alias("travel_s"),
         minutes_from_midnight("departure_time").alias("minutes_from_midnight"),
         weekday_name("departure_time").alias("day_of_week"),
     )

@@ -207,7 +207,7 @@ class Pipeline:
         def build():
             test = self.encoded().filter("split = 'test'")
             return self.network_model().score(test).select(
-                "route", "depart_id", "dest_id", "plate", "departure_time", "subset", "label", "predicted"
+                "route", "depart_id", "dest_id", "plate", "departure_time", "subset", "label", "predicted", "travel_s"
             )
 
         return self.stage("test_predictions", build)

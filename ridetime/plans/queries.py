@@ -336,8 +336,12 @@ def approx_segment_duration_quantiles(spark: SparkSession, base_dir: str) -> Dat
 # ---------------------------------------------------------------- baseline and metrics
 
 
+def _baseline(p: Pipeline, stat: str = "mean") -> DataFrame:
+    return me.baseline_predictions(p.trip_samples(), stat)
+
+
 def baseline_predictions(spark: SparkSession, base_dir: str, stat: str = "mean") -> DataFrame:
-    return me.baseline_predictions(_p(spark, base_dir).trip_samples(), stat)
+    return _baseline(_p(spark, base_dir), stat).select(*SEG, "departure_time", "actual", "predicted")
 
 
 def baseline_regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -352,14 +356,14 @@ def baseline_passenger_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 def baseline_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     p = _p(spark, base_dir)
     details = net.with_stop_details(p.selected_stops(), p.stop_catalogue())
-    return me.scorecard(baseline_predictions(spark, base_dir), details)
+    return me.scorecard(_baseline(p), details)
 
 
 # ---------------------------------------------------------------- models
 
 
 def _model_scored(p: Pipeline) -> DataFrame:
-    return p.test_predictions().select(*SEG, "departure_time", "subset", F.col("label").alias("actual"), "predicted")
+    return p.test_predictions().select(*SEG, "departure_time", "subset", F.col("label").alias("actual"), "predicted", "travel_s")
 
 
 def train_network_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -389,7 +393,7 @@ def split_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def compare_model_scorecards(spark: SparkSession, base_dir: str) -> DataFrame:
     p = _p(spark, base_dir)
-    return me.compare_models({"baseline": baseline_predictions(spark, base_dir), "network": _model_scored(p)})
+    return me.compare_models({"baseline": _baseline(p), "network": _model_scored(p)})
 
 
 def model_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:

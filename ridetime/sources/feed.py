@@ -153,7 +153,7 @@ ok_files AS (
   WHERE h.header_ok AND coalesce(b.bad_rows, 0) = 0
 )
 SELECT """
-    + ", ".join(f"CAST({c} AS INTEGER) AS {c}" if c in INT_COLUMNS else c for c in FEED_COLUMNS)
+    + ", ".join(f"TRY_CAST({c} AS INTEGER) AS {c}" if c in INT_COLUMNS else c for c in FEED_COLUMNS)
     + """, source_file, line_no
 FROM stop_events WHERE source_file IN (SELECT file_name FROM ok_files)
 """
