@@ -13,7 +13,9 @@ Each stage writes a Parquet table under a work folder inside the cluster's
 
 The work folder is keyed by the source folder, the source files' sizes and
 modification times, the pipeline parameters and the library code, so a
-changed input or changed code never reuses stale tables.
+changed input or changed code never reuses stale tables. Setting the session
+option ``ridetime.run_tag`` gives a run its own set of stage tables (to time
+a cold run or to rebuild everything).
 """
 
 from __future__ import annotations
@@ -81,6 +83,7 @@ class Pipeline:
             "files": {t: listing_signature(self.spark, f"{self.source_dir}/{t}.parquet") for t in SOURCE_TABLES},
             "params": asdict(self.params),
             "code": _CODE,
+            "run_tag": self.spark.conf.get("ridetime.run_tag", ""),
         }
         key = hashlib.sha256(json.dumps(sig, sort_keys=True, default=str).encode()).hexdigest()[:20]
         return f"{checkpoint_root(self.spark)}/ridetime-stages/{key}"
@@ -119,20 +122,31 @@ class Pipeline:
         )
         return feed.feed_columns_only(df)
 
+    def accepted_view(self) -> DataFrame:
+        """Accepted rows straight from the landed rows and the per-file audit.
+
+        The same rows as the stored table; later stages read this view so a
+        scan prunes to the columns it needs without listing the date
+        partitions of the stored table again.
+        """
+        return feed.feed_columns_only(feed.accepted_events(self.source("stop_events"), self.file_audit()))
+
     def clean_events(self) -> DataFrame:
-        return self.stage("clean_events", lambda: ev.clean_events(self.accepted_events()))
+        return self.stage("clean_events", lambda: ev.clean_events(self.accepted_view()))
 
     def cleaning_counts(self) -> DataFrame:
-        return self.stage("cleaning_counts", lambda: ev.cleaning_counts(self.accepted_events()))
+        return self.stage("cleaning_counts", lambda: ev.cleaning_counts(self.accepted_view()))
 
     # -- network --------------------------------------------------------
     def stop_catalogue(self) -> DataFrame:
-        return self.stage("stop_catalogue", lambda: cat.stop_catalogue(self.source("bus_stops")))
+        """One record per stop id (a small dimension, derived on read)."""
+        return cat.stop_catalogue(self.source("bus_stops"))
 
     def route_vocabulary(self) -> DataFrame:
-        return self.stage("route_vocabulary", lambda: net.route_vocabulary(self.accepted_events()))
+        return self.stage("route_vocabulary", lambda: net.route_vocabulary(self.accepted_view()))
 
     def supported_routes(self) -> DataFrame:
+        """Vocabulary routes not excluded by hand (written as the supported route list)."""
         return self.stage("supported_routes", lambda: net.supported_routes(self.route_vocabulary(), self.source("network_overrides")))
 
     def stop_traffic(self) -> DataFrame:

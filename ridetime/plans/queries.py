@@ -76,7 +76,7 @@ def weekly_sample_days(spark: SparkSession, base_dir: str, start: str = "2025-03
 
 
 def line_of_subroute(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ev.line_of_subroute(_p(spark, base_dir).accepted_events())
+    return ev.line_of_subroute(_p(spark, base_dir).accepted_view())
 
 
 def sample_stop_events(spark: SparkSession, base_dir: str, n: int = 20, seed: int = 7) -> DataFrame:
@@ -86,7 +86,7 @@ def sample_stop_events(spark: SparkSession, base_dir: str, n: int = 20, seed: in
 
 def route_discrepancies(spark: SparkSession, base_dir: str) -> DataFrame:
     p = _p(spark, base_dir)
-    return net.route_discrepancies(p.source("route_stops"), p.accepted_events())
+    return net.route_discrepancies(p.source("route_stops"), p.accepted_view())
 
 
 # ---------------------------------------------------------------- catalogues and feeds

@@ -78,7 +78,7 @@ SELECT b.route, b.stop_id, b.stop_seq,
 FROM (SELECT route, stop_id, stop_seq FROM (
         SELECT *, row_number() OVER (PARTITION BY route, stop_id ORDER BY n DESC, stop_seq) AS rn FROM seq_counts)
       WHERE rn = 1) b
-JOIN seq_counts c ON c.route = b.route AND c.stop_id = b.stop_id
+JOIN seq_counts c ON c.route IS NOT DISTINCT FROM b.route AND c.stop_id = b.stop_id
 GROUP BY b.route, b.stop_id, b.stop_seq
 """
 STAGES["thin_candidates"] = """

@@ -32,7 +32,7 @@ def local_session(cores: int = 8, checkpoint_dir: str | None = None, app: str =
     if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
         if checkpoint_dir is None:
             raise RuntimeError("no spark.checkpoint.dir configured; pass checkpoint_dir")
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     configure(spark)
     return spark
 
