@@ -516,3 +516,26 @@ def vehicle_trace(spark: SparkSession, base_dir: str, route: str | None = None,
         )
         route, direction, plate = top["SubRouteID"], top["Direction"], top["PlateNumb"]
     return geo.vehicle_trace(pings, cat.dedup_route_stops(p.source("route_stops")), route, direction, plate, duty_status, max_m)
+
+
+# ---------------------------------------------------------------- incremental trips
+
+
+def merge_new_trip_samples(spark: SparkSession, base_dir: str, cutoff: str = "2026-01-01", files_per_batch: int = 14) -> DataFrame:
+    """Trip samples kept up to date as daily files land: files landed up to ``cutoff`` form the
+    first merge, later files (by landing time) are merged ``files_per_batch`` at a time, each
+    merge recomputing only the departure days its rows can change."""
+    from pyspark.sql import Window
+
+    from ridetime.streaming.trips import merge_batches
+
+    p = _p(spark, base_dir)
+    files = p.source("feed_files")
+    late = F.col("landed_at") > F.lit(cutoff).cast("timestamp_ntz")
+    rank = F.row_number().over(Window.orderBy("landed_at", "file_name"))
+    later = files.filter(late).withColumn("_batch", F.floor((rank - 1) / files_per_batch).cast("int") + 1).checkpoint()
+    n_batches = later.agg(F.max("_batch")).first()[0] or 0
+    batches = [files.filter(~late)] + [later.filter(F.col("_batch") == i).drop("_batch") for i in range(1, n_batches + 1)]
+    store = p.stage_path(f"merged_samples_{cutoff}_{files_per_batch}")
+    return merge_batches(spark, store, batches, p.source("stop_events"), p.segments(), p.tolerances(),
+                         p.params.max_tolerance_h)
