@@ -464,3 +464,90 @@ BY_QUERY = {
     "nearest_stop_to_pings": NEAREST_STOP_TO_PINGS_SQL,
     "nearest_route_stop_to_pings": NEAREST_ROUTE_STOP_TO_PINGS_SQL,
 }
+
+
+def _int_text(x: str) -> str:
+    """Integer from text: optional surrounding white space, optional sign, digits (full-width count)."""
+    norm = f"translate(regexp_replace({x}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'), '０１２３４５６７８９', '0123456789')"
+    return f"(CASE WHEN regexp_full_match({norm}, '[+-]?[0-9]+') THEN TRY_CAST({norm} AS INTEGER) END)"
+
+
+STAGES["validated"] = f"""
+SELECT request_id, reason, reason IS NULL AS valid, route, origin_pos, dest_pos,
+       CASE WHEN reason IS NULL THEN
+         CASE WHEN form = 'a' THEN a_ts
+              ELSE TIMESTAMP '2024-01-01 00:00:00' + to_days(weekday) + to_hours(h) + to_minutes(m) END END AS depart_at
+FROM (
+  SELECT *,
+    CASE WHEN n IS NULL THEN 'unknown_route'
+         WHEN origin_pos IS NULL OR origin_pos >= n OR dest_pos IS NULL OR dest_pos <= origin_pos THEN 'bad_stops'
+         WHEN form IS NULL OR (form IN ('b', 'c') AND NOT (h BETWEEN 0 AND 23 AND m BETWEEN 0 AND 59)) THEN 'bad_time'
+         WHEN form <> 'a' AND weekday IS NULL THEN 'no_weekday' END AS reason
+  FROM (
+    SELECT *,
+      CASE WHEN a_ts IS NOT NULL THEN 'a'
+           WHEN n_colon = 1 AND bh IS NOT NULL AND bm IS NOT NULL THEN 'b'
+           WHEN n_colon = 0 AND length(time) BETWEEN 3 AND 4 AND ch IS NOT NULL AND cm IS NOT NULL THEN 'c' END AS form,
+      CASE WHEN n_colon = 1 THEN bh ELSE ch END AS h,
+      CASE WHEN n_colon = 1 THEN bm ELSE cm END AS m
+    FROM (
+      SELECT q.*, rt.n, o.position AS origin_pos, d.position AS dest_pos,
+        CASE WHEN regexp_full_match(q.time, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}')
+             THEN try_strptime(q.time, '%Y-%m-%d %H:%M') END AS a_ts,
+        length(q.time) - length(replace(q.time, ':', '')) AS n_colon,
+        {_int_text("split_part(q.time, ':', 1)")} AS bh, {_int_text("split_part(q.time, ':', 2)")} AS bm,
+        {_int_text("substr(q.time, 1, length(q.time) - 2)")} AS ch, {_int_text("substr(q.time, length(q.time) - 1, 2)")} AS cm
+      FROM journey_requests q
+      LEFT JOIN (SELECT route, max(position) AS n FROM selected_stops GROUP BY route) rt ON rt.route = q.route
+      LEFT JOIN selected_stops o ON o.route = q.route AND o.stop_id = q.origin
+      LEFT JOIN selected_stops d ON d.route = q.route AND d.stop_id = q.destination)))
+"""
+STAGES["legs"] = """
+SELECT v.request_id, l.leg::INTEGER AS leg, v.route, s.depart_id, s.dest_id
+FROM validated v, LATERAL (SELECT unnest(range(1, v.dest_pos - v.origin_pos + 1)) AS leg) l
+JOIN route_segments s ON s.route = v.route AND s.position = v.origin_pos + l.leg - 1
+WHERE v.valid
+"""
+STAGES["baseline_eta"] = """
+SELECT v.request_id, v.depart_at, count(*)::INTEGER AS n_legs, sum(x.minutes) AS total_minutes,
+       v.depart_at + to_microseconds(CAST(round(sum(x.minutes) * 60000000) AS BIGINT)) AS arrival_at
+FROM validated v JOIN (
+  SELECT l.request_id, coalesce(m.mean_minutes, rm.rm, (SELECT avg(travel_minutes) FROM trip_samples WHERE split = 'train')) AS minutes
+  FROM legs l
+  LEFT JOIN segment_means m ON m.route = l.route AND m.depart_id = l.depart_id AND m.dest_id = l.dest_id
+  LEFT JOIN (SELECT route, avg(travel_minutes) AS rm FROM trip_samples WHERE split = 'train' GROUP BY route) rm ON rm.route = l.route
+) x ON x.request_id = v.request_id
+GROUP BY v.request_id, v.depart_at
+"""
+_JOURNEYS = _NETWORK + ["validated", "legs"]
+_ETA = _TRIPS + ["segment_means", "validated", "legs", "baseline_eta"]
+
+VALIDATE_REQUESTS_SQL = _chain(_JOURNEYS[:-1], "SELECT request_id, valid, reason, depart_at FROM validated")
+JOURNEY_LEGS_SQL = _chain(_JOURNEYS, "SELECT * FROM legs")
+BASELINE_JOURNEY_ETA_SQL = _chain(_ETA, "SELECT * FROM baseline_eta")
+ARRIVAL_BOUND_SQL = _chain(_ETA, """
+SELECT request_id, arrival_at AS expected_arrival, arrival_at + INTERVAL 10 MINUTE AS latest_arrival FROM baseline_eta""")
+EXPORT_SERVING_LOOKUPS_SQL = _chain(_TRIPS + ["segment_means"], """
+SELECT s.route, v.route_code, s.stops, s.names, coalesce(m.means, []::DOUBLE[]) AS means
+FROM (SELECT x.route, list(x.stop_id ORDER BY x.position) AS stops, list(coalesce(c.name_zh, '?') ORDER BY x.position) AS names
+      FROM selected_stops x LEFT JOIN stop_catalogue c ON c.stop_id = x.stop_id GROUP BY x.route) s
+LEFT JOIN route_vocabulary v ON v.route = s.route
+LEFT JOIN (SELECT g.route, list(sm.mean_minutes ORDER BY g.position) AS means
+           FROM route_segments g LEFT JOIN segment_means sm
+             ON sm.route = g.route AND sm.depart_id = g.depart_id AND sm.dest_id = g.dest_id
+           GROUP BY g.route) m ON m.route = s.route""")
+PARSE_GPS_PINGS_SQL = r"""
+SELECT PlateNumb, OperatorID, RouteID, SubRouteID, Direction, DutyStatus, BusStatus, Speed, Azimuth, GPSTime,
+       PositionLat, PositionLon,
+       CASE WHEN regexp_full_match(GPSTime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\+08:00')
+            THEN try_strptime(substr(GPSTime, 1, 19), '%Y-%m-%dT%H:%M:%S') END AS ping_time
+FROM gps_pings"""
+
+BY_QUERY.update({
+    "validate_requests": VALIDATE_REQUESTS_SQL,
+    "journey_legs": JOURNEY_LEGS_SQL,
+    "baseline_journey_eta": BASELINE_JOURNEY_ETA_SQL,
+    "arrival_bound": ARRIVAL_BOUND_SQL,
+    "export_serving_lookups": EXPORT_SERVING_LOOKUPS_SQL,
+    "parse_gps_pings": PARSE_GPS_PINGS_SQL,
+})
