@@ -214,3 +214,76 @@ def pareto_choice(trials: DataFrame) -> DataFrame:
 
 def params_from_json(text: str) -> GBTParams:
     return GBTParams(**json.loads(text))
+
+
+# ---------------------------------------------------------------- feature sets
+
+# Model inputs of each feature set, in order; names marked categorical carry nominal metadata.
+FEATURE_SETS = {
+    "single_segment": ["minutes_from_midnight", "weekday"],
+    "holiday": ["minutes_from_midnight", "weekday", "is_holiday", "is_long_holiday"],
+    "naive_network": ["route_code", "origin_code", "dest_code", "minutes_from_midnight", "weekday"],
+    "target_encoded": FEATURES,
+    "weighted": FEATURES,
+}
+CATEGORICAL = {"route_code", "origin_code", "dest_code", "weekday"}
+
+
+def feature_stages(feature_set: str, n_routes: int = 2) -> list:
+    """Pipeline stages that build the ``features`` vector of a feature set.
+
+    Stop ids of the naive network set are indexed with ``StringIndexer``
+    (fitted on the training rows; unseen stops get their own code).
+    """
+    from pyspark.ml.feature import StringIndexer
+
+    cols = FEATURE_SETS[feature_set]
+    stages = []
+    if feature_set == "naive_network":
+        stages += [
+            StringIndexer(inputCol="depart_id", outputCol="origin_code", handleInvalid="keep", stringOrderType="alphabetAsc"),
+            StringIndexer(inputCol="dest_id", outputCol="dest_code", handleInvalid="keep", stringOrderType="alphabetAsc"),
+        ]
+    stages.append(VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="error"))
+    return stages
+
+
+def feature_frame(df: DataFrame, feature_set: str, n_routes: int = 2) -> DataFrame:
+    """Casts the inputs of a feature set to double, marking route and weekday codes as categorical."""
+    out = df
+    for c in FEATURE_SETS[feature_set]:
+        if c in ("origin_code", "dest_code"):
+            continue
+        if c == "route_code":
+            out = out.withColumn(c, _nominal(c, max(n_routes, 2)))
+        elif c == "weekday":
+            out = out.withColumn(c, _nominal(c, 7))
+        else:
+            out = out.withColumn(c, F.col(c).cast("double"))
+    return out
+
+
+def fit_feature_set(train: DataFrame, feature_set: str, params: GBTParams = GBTParams(), n_routes: int = 2) -> PipelineModel:
+    """Fit a boosted-tree pipeline on one feature set; 'weighted' uses the ``weight`` column.
+
+    ``maxBins`` covers the largest categorical arity (routes, or indexed stops).
+    """
+    stages = feature_stages(feature_set, n_routes)
+    frame = feature_frame(train, feature_set, n_routes)
+    indexers = PipelineModel(stages=[]) if len(stages) == 1 else Pipeline(stages=stages[:-1]).fit(frame)
+    arity = max([len(m.labelsArray[0]) + 1 for m in indexers.stages] + [n_routes, 7, 32])
+    gbt = GBTRegressor(
+        featuresCol="features", labelCol="label", predictionCol="predicted", lossType="squared",
+        maxIter=params.max_iter, maxDepth=params.max_depth, stepSize=params.step_size,
+        minInstancesPerNode=params.min_instances_per_node, featureSubsetStrategy=params.feature_subset,
+        subsamplingRate=params.subsampling_rate, seed=params.seed, maxBins=arity,
+    )
+    if feature_set == "weighted":
+        gbt = gbt.setWeightCol("weight")
+    head = Pipeline(stages=[stages[-1], gbt]).fit(indexers.transform(frame))
+    return PipelineModel(stages=list(indexers.stages) + list(head.stages))
+
+
+def fit_segment_model(train_one_segment: DataFrame, params: GBTParams = SEGMENT_PRESET) -> PipelineModel:
+    """The single-segment preset (minute of day, weekday): one stop pair's own boosted model."""
+    return fit_feature_set(train_one_segment, "single_segment", params)

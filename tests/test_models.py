@@ -72,3 +72,14 @@ def test_missing_mean_falls_back_to_route_then_global(spark):
     route_means = spark.createDataFrame([("R0", 11.0)], "route string, route_mean double")
     got = sorted((r["route"], r["mean_minutes"]) for r in mo.fill_mean(enc, route_means, 7.0).collect())
     assert got == [("R0", 5.0), ("R0", 11.0), ("R9", 7.0)]
+
+
+def test_feature_sets_fit_and_score(spark):
+    df = _planted(spark, n=600).withColumn("is_holiday", F.col("weekday") == 6).withColumn("is_long_holiday", F.lit(False))
+    for fs in mo.FEATURE_SETS:
+        m = mo.fit_feature_set(df, fs, mo.GBTParams(max_iter=3, max_depth=3), n_routes=3)
+        out = m.transform(mo.feature_frame(df, fs, 3))
+        assert out.filter(F.col("predicted").isNull()).count() == 0
+    seg = df.filter("route = 'R0'")
+    m = mo.fit_segment_model(seg, mo.GBTParams(max_iter=5, max_depth=5, step_size=0.05, min_instances_per_node=20))
+    assert m.transform(mo.feature_frame(seg, "single_segment")).count() == seg.count()
