@@ -2,7 +2,14 @@
 
 One network-wide ``GBTRegressor`` is trained on target-encoded features:
 route code (categorical), segment training mean, minute of day and weekday
-(categorical). Categorical columns carry nominal ML attribute metadata, so
+(categorical). Travel times scale with the segment: rush hours and weekends
+change them by a factor. The trees therefore learn the ratio of a trip's
+minutes to its segment's training mean (``scale``, at least one minute), with
+row weights multiplied by scale², which makes the squared error of the ratio
+exactly the squared error in minutes; scoring multiplies back by the scale.
+This starts the boosting from the mean baseline, which trees could not
+reproduce by themselves because continuous features are cut into ``maxBins``
+bins. Categorical columns carry nominal ML attribute metadata, so
 ``VectorAssembler`` passes their arity to the trees. Missing segment means
 fall back to the route's training mean, then the global training mean; the
 fallbacks are saved next to the model so serving applies the same rule.
@@ -27,12 +34,17 @@ FEATURES = ["route_code", "mean_minutes", "minutes_from_midnight", "weekday"]
 
 @dataclass(frozen=True)
 class GBTParams:
-    """Boosted-tree settings (Spark names); defaults are a quick network preset."""
+    """Boosted-tree settings (Spark names); defaults are the network preset.
 
-    max_iter: int = 40
-    max_depth: int = 6
-    step_size: float = 0.1
-    min_instances_per_node: int = 20
+    Shallow, well-populated trees with a small step: the ratio to the segment
+    mean varies smoothly with the clock and the weekday, while trips carry
+    heavy-tailed noise (missed records) that deep trees would chase.
+    """
+
+    max_iter: int = 60
+    max_depth: int = 3
+    step_size: float = 0.05
+    min_instances_per_node: int = 200
     feature_subset: str = "all"
     subsampling_rate: float = 1.0
     seed: int = 42
@@ -55,15 +67,19 @@ def model_frame(encoded: DataFrame, n_routes: int) -> DataFrame:
     )
 
 
+def _scale():
+    """Per-row scale of the ratio target: the segment mean, at least one minute."""
+    return F.greatest(F.col("mean_minutes"), F.lit(1.0))
+
+
 def build_pipeline(params: GBTParams, n_routes: int, weight_col: str | None = "weight") -> Pipeline:
     gbt = GBTRegressor(
-        featuresCol="features", labelCol="label", predictionCol="predicted", lossType="squared",
+        featuresCol="features", labelCol="ratio", predictionCol="predicted_ratio", lossType="squared",
         maxIter=params.max_iter, maxDepth=params.max_depth, stepSize=params.step_size,
         minInstancesPerNode=params.min_instances_per_node, featureSubsetStrategy=params.feature_subset,
         subsamplingRate=params.subsampling_rate, seed=params.seed, maxBins=max(32, n_routes),
     )
-    if weight_col:
-        gbt = gbt.setWeightCol(weight_col)
+    gbt = gbt.setWeightCol("fit_weight")
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error"), gbt])
 
 
@@ -101,7 +117,8 @@ class NetworkModel:
         """Adds ``predicted`` to encoded rows (route_code, mean_minutes, minutes_from_midnight, weekday)."""
         df = fill_mean(encoded, self.route_means, self.global_mean)
         df = model_frame(df, self.n_routes)
-        return self.model.transform(df).drop("features")
+        out = self.model.transform(df).drop("features")
+        return out.withColumn("predicted", _scale() * F.col("predicted_ratio")).drop("predicted_ratio")
 
     def score_segments(self, rows: DataFrame) -> DataFrame:
         """Score rows keyed by segment with ``minute_of_day`` and ``weekday`` (codes and means looked up)."""
@@ -132,6 +149,7 @@ class NetworkModel:
         )
 
     def feature_importance(self) -> DataFrame:
+        """Split-gain importances of the fitted trees, normalised to sum to 1, ranked."""
         imp = self.model.stages[-1].featureImportances.toArray().tolist()
         spark = self.vocabulary.sparkSession
         rows = [(f, float(v)) for f, v in zip(FEATURES, imp)]
@@ -146,6 +164,8 @@ def fit_network_model(train_encoded: DataFrame, vocabulary: DataFrame, means: Da
     n_routes = int(vocabulary.agg(F.max("route_code")).first()[0] or 0) + 1
     route_means, global_mean = fallback_means(train_encoded)
     df = model_frame(fill_mean(train_encoded, route_means, global_mean), n_routes)
+    base_w = F.col("weight") if weighted else F.lit(1.0)
+    df = df.withColumn("ratio", F.col("label") / _scale()).withColumn("fit_weight", base_w * _scale() * _scale())
     model = build_pipeline(params, n_routes, "weight" if weighted else None).fit(df)
     return NetworkModel(model, vocabulary, means, route_means, global_mean)
 

@@ -12,8 +12,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write a DataFrame as Parquet; Spark marks a finished write with ``_SUCCESS``."""
-    w = df.write.mode(mode)
+    """Write a whole table as Parquet; Spark marks a finished write with ``_SUCCESS``.
+
+    The whole folder is replaced (static overwrite), so a partitioned table
+    gets its ``_SUCCESS`` marker at the root like any other.
+    """
+    w = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
