@@ -551,3 +551,33 @@ BY_QUERY.update({
     "export_serving_lookups": EXPORT_SERVING_LOOKUPS_SQL,
     "parse_gps_pings": PARSE_GPS_PINGS_SQL,
 })
+
+STAGES["corrected_stops"] = """
+SELECT route, (row_number() OVER (PARTITION BY route ORDER BY position))::INTEGER AS position, stop_id, stop_seq, trips_recorded
+FROM selected_stops s
+WHERE NOT EXISTS (SELECT 1 FROM network_overrides o
+                  WHERE o.action = 'remove_stop' AND o.SubRouteID = s.route AND o.StopID = s.stop_id)
+QUALIFY count(*) OVER (PARTITION BY route) >= 2
+"""
+STAGES["corrected_segments"] = """
+SELECT route, position, depart_id, dest_id FROM (
+  SELECT route, position, stop_id AS depart_id, lead(stop_id) OVER (PARTITION BY route ORDER BY position) AS dest_id
+  FROM corrected_stops) WHERE dest_id IS NOT NULL
+"""
+STAGES["corrected_matches"] = """
+SELECT d.route, d.depart_id, d.dest_id, date_diff('second', d.departure_time, a.arrival_time) AS gap_s
+FROM (SELECT s.route, s.depart_id, s.dest_id, e.plate, e.time AS departure_time
+      FROM clean_events e JOIN corrected_segments s ON e.route = s.route AND e.stop_id = s.depart_id
+      WHERE e.event = '離站') d
+ASOF LEFT JOIN (SELECT s.route, s.depart_id, s.dest_id, e.plate, e.time AS arrival_time
+                FROM clean_events e JOIN corrected_segments s ON e.route = s.route AND e.stop_id = s.dest_id
+                WHERE e.event = '進站' AND e.plate IS NOT NULL) a
+  ON d.route = a.route AND d.depart_id = a.depart_id AND d.dest_id = a.dest_id AND d.plate = a.plate
+ AND a.arrival_time >= d.departure_time
+"""
+APPLY_STOP_REMOVALS_SQL = _chain(_TOLERANCES + ["corrected_stops", "corrected_segments", "corrected_matches"], """
+SELECT s.route, s.position, s.depart_id, s.dest_id, coalesce(t.tolerance_h, 12) AS tolerance_h,
+       (SELECT count(*) FROM corrected_matches m WHERE m.route = s.route AND m.depart_id = s.depart_id
+          AND m.dest_id = s.dest_id AND m.gap_s <= 3600 * coalesce(t.tolerance_h, 12)) AS n_rows
+FROM corrected_segments s LEFT JOIN tolerances t ON t.route = s.route AND t.dest_id = s.dest_id""")
+BY_QUERY["apply_stop_removals"] = APPLY_STOP_REMOVALS_SQL
