@@ -1,0 +1,151 @@
+"""One small boosted-tree model per segment, fitted in parallel with a grouped map.
+
+Spark aggregates every segment's training trips to (minute of day, weekday)
+points with the trip count and the label sum: at most 7 x 1,440 points per
+segment however many trips it holds, so no group grows with the data. For
+squared error this is exact: trips with equal features share every gradient
+step, so boosting on (point, count, label sum) grows the same trees as
+boosting on the trips. The distinct test points are cogrouped with the
+training points, each task fits its segment and predicts those points, and
+the predictions join back to the test trips.
+
+The per-segment learner is squared-error gradient boosting from the
+segment's mean: leaf-wise growth up to ``max_leaves`` leaves, at least
+``min_rows`` trips per leaf, histogram split search on the minute, and the
+weekday split by ordering weekdays on their mean gradient.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Ship this module's functions to Python workers by value, so executors need
+# only numpy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SEG = ["route", "depart_id", "dest_id"]
+N_MINUTES, N_DAYS = 1440, 7
+
+
+def _best_split(m, d, g, n, min_rows, min_cat_rows=100, cat_smooth=10.0, cat_l2=10.0):
+    """Best split of one leaf's points: (gain, kind, threshold or weekday set).
+
+    Weekday splits are regularised: each side needs ``min_cat_rows`` trips,
+    weekdays are ordered by their smoothed mean gradient and the gain carries
+    an L2 penalty, as boosting libraries do for categorical features.
+    """
+    G, N = g.sum(), n.sum()
+    base = G * G / N
+    best = (0.0, None, None)
+    hg = np.bincount(m, weights=g, minlength=N_MINUTES)
+    hn = np.bincount(m, weights=n, minlength=N_MINUTES)
+    cg, cn = np.cumsum(hg)[:-1], np.cumsum(hn)[:-1]
+    ok = (cn >= min_rows) & (N - cn >= min_rows)
+    if ok.any():
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = cg ** 2 / cn + (G - cg) ** 2 / (N - cn) - base
+        gain = np.where(ok, gain, -np.inf)
+        i = int(np.argmax(gain))
+        if gain[i] > best[0]:
+            best = (float(gain[i]), "minute", i)
+    dg = np.bincount(d, weights=g, minlength=N_DAYS)
+    dn = np.bincount(d, weights=n, minlength=N_DAYS)
+    present = np.flatnonzero(dn > 0)
+    if len(present) > 1:
+        order = present[np.argsort(dg[present] / (dn[present] + cat_smooth), kind="stable")]
+        cg, cn = np.cumsum(dg[order])[:-1], np.cumsum(dn[order])[:-1]
+        need = max(min_rows, min_cat_rows)
+        ok = (cn >= need) & (N - cn >= need)
+        if ok.any():
+            gain = np.where(ok, cg ** 2 / (cn + cat_l2) + (G - cg) ** 2 / (N - cn + cat_l2) - base, -np.inf)
+            i = int(np.argmax(gain))
+            if gain[i] > best[0]:
+                best = (float(gain[i]), "weekday", frozenset(int(x) for x in order[: i + 1]))
+    return best
+
+
+def _go_left(kind, rule, m, d):
+    return m <= rule if kind == "minute" else np.isin(d, list(rule))
+
+
+def _fit_tree(m, d, g, n, max_leaves, min_rows):
+    """Leaf-wise tree: returns (rules, leaf values) where rules list (path conditions) per leaf."""
+    leaves = [(np.arange(len(m)), [])]
+    splits = [_best_split(m, d, g, n, min_rows)]
+    while len(leaves) < max_leaves:
+        k = int(np.argmax([s[0] for s in splits]))
+        gain, kind, rule = splits[k]
+        if kind is None or gain <= 0:
+            break
+        idx, path = leaves.pop(k)
+        splits.pop(k)
+        left = _go_left(kind, rule, m[idx], d[idx])
+        for side, sel in ((True, idx[left]), (False, idx[~left])):
+            leaves.append((sel, path + [(kind, rule, side)]))
+            splits.append(_best_split(m[sel], d[sel], g[sel], n[sel], min_rows))
+    values = [g[idx].sum() / n[idx].sum() for idx, _ in leaves]
+    return [p for _, p in leaves], values
+
+
+def _apply_tree(paths, values, m, d):
+    out = np.zeros(len(m))
+    for path, v in zip(paths, values):
+        sel = np.ones(len(m), dtype=bool)
+        for kind, rule, side in path:
+            sel &= _go_left(kind, rule, m, d) == side
+        out[sel] = v
+    return out
+
+
+def fit_predict_segment(train: pd.DataFrame, test: pd.DataFrame, n_trees: int = 500, learning_rate: float = 0.05,
+                        max_leaves: int = 31, min_rows: int = 20) -> pd.DataFrame:
+    """Boost one segment on aggregated training points and predict its test points."""
+    if len(train) == 0 or len(test) == 0:
+        return pd.DataFrame(columns=[*SEG, "minute", "weekday", "predicted"])
+    m = train["minute"].to_numpy(dtype=np.int64)
+    d = train["weekday"].to_numpy(dtype=np.int64)
+    n = train["n"].to_numpy(dtype=float)
+    s = train["label_sum"].to_numpy(dtype=float)
+    tm = test["minute"].to_numpy(dtype=np.int64)
+    td = test["weekday"].to_numpy(dtype=np.int64)
+    f = np.full(len(m), s.sum() / n.sum())
+    pred = np.full(len(tm), s.sum() / n.sum())
+    for _ in range(n_trees):
+        g = s - n * f
+        paths, values = _fit_tree(m, d, g, n, max_leaves, min_rows)
+        if len(values) == 1:
+            break
+        f += learning_rate * _apply_tree(paths, values, m, d)
+        pred += learning_rate * _apply_tree(paths, values, tm, td)
+    out = test[[*SEG, "minute", "weekday"]].copy()
+    out["predicted"] = pred
+    return out
+
+
+def segment_model_predictions(trips: DataFrame, n_trees: int = 500, learning_rate: float = 0.05,
+                              max_leaves: int = 31, min_rows: int = 20) -> DataFrame:
+    """Test trips of every segment with training trips, predicted by that segment's own model."""
+    feats = trips.withColumn("minute", F.col("minutes_from_midnight").cast("int")).withColumn(
+        "weekday", (F.array_position(F.array(*[F.lit(x) for x in ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]]),
+                                      F.col("day_of_week")) - 1).cast("int")
+    )
+    train = feats.filter(F.col("split") == "train").groupBy(*SEG, "minute", "weekday").agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.sum("travel_minutes").alias("label_sum")
+    )
+    test_rows = feats.filter(F.col("split") == "test")
+    test_pts = test_rows.select(*SEG, "minute", "weekday").distinct()
+
+    def fit(train_pdf: pd.DataFrame, test_pdf: pd.DataFrame) -> pd.DataFrame:
+        return fit_predict_segment(train_pdf, test_pdf, n_trees, learning_rate, max_leaves, min_rows)
+
+    schema = "route string, depart_id int, dest_id int, minute int, weekday int, predicted double"
+    preds = train.groupBy(*SEG).cogroup(test_pts.groupBy(*SEG)).applyInPandas(fit, schema)
+    return test_rows.join(preds, [*SEG, "minute", "weekday"]).select(
+        *SEG, "departure_time", F.col("travel_minutes").alias("label"), "predicted"
+    )

@@ -539,3 +539,15 @@ def merge_new_trip_samples(spark: SparkSession, base_dir: str, cutoff: str = "20
     store = p.stage_path(f"merged_samples_{cutoff}_{files_per_batch}")
     return merge_batches(spark, store, batches, p.source("stop_events"), p.segments(), p.tolerances(),
                          p.params.max_tolerance_h)
+
+
+def train_segment_model(spark: SparkSession, base_dir: str, n_trees: int = 500, learning_rate: float = 0.05,
+                        max_leaves: int = 31, min_rows: int = 20) -> DataFrame:
+    """Each segment's own boosted model (minute of day, weekday) scored on its test trips."""
+    from ridetime.operators.segment_models import segment_model_predictions
+
+    p = _p(spark, base_dir)
+    return p.stage(
+        f"segment_model_predictions_{n_trees}_{learning_rate}_{max_leaves}_{min_rows}",
+        lambda: segment_model_predictions(p.trip_samples(), n_trees, learning_rate, max_leaves, min_rows),
+    )
