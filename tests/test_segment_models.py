@@ -1,0 +1,51 @@
+"""Per-segment booster: aggregated points give the same model as single trips."""
+
+import random
+
+import numpy as np
+import pandas as pd
+
+from ridetime.operators.segment_models import fit_predict_segment
+
+
+def _trips(seed=1, n=400):
+    rnd = random.Random(seed)
+    rows = []
+    for _ in range(n):
+        minute = rnd.choice([420, 480, 540, 600, 720, 900, 1080, 1140])
+        weekday = rnd.randrange(7)
+        rush = 12.0 if minute in (480, 1080) else 0.0
+        rows.append((minute, weekday, 30.0 + rush + (3.0 if weekday >= 5 else 0.0) + rnd.gauss(0, 2)))
+    return pd.DataFrame(rows, columns=["minute", "weekday", "y"])
+
+
+def _seg(df):
+    return df.assign(route="R", depart_id=1, dest_id=2)
+
+
+def test_aggregated_points_equal_single_trips():
+    t = _trips()
+    single = _seg(t.assign(n=1.0, label_sum=t.y))
+    agg = _seg(t.groupby(["minute", "weekday"]).agg(n=("y", "size"), label_sum=("y", "sum")).reset_index().astype({"n": float}))
+    test = _seg(pd.DataFrame({"minute": [480, 720, 1080], "weekday": [0, 6, 3]}))
+    a = fit_predict_segment(single, test, n_trees=40)
+    b = fit_predict_segment(agg, test, n_trees=40)
+    assert np.allclose(a.predicted.to_numpy(), b.predicted.to_numpy())
+
+
+def test_planted_rush_hour_is_learned_and_beats_the_mean():
+    t = _trips(seed=2, n=600)
+    agg = _seg(t.groupby(["minute", "weekday"]).agg(n=("y", "size"), label_sum=("y", "sum")).reset_index().astype({"n": float}))
+    held = _trips(seed=3, n=300)
+    pred = fit_predict_segment(agg, _seg(held[["minute", "weekday"]].drop_duplicates()))
+    j = held.merge(pred, on=["minute", "weekday"])
+    model = np.sqrt(((j.predicted - j.y) ** 2).mean())
+    base = np.sqrt(((t.y.mean() - j.y) ** 2).mean())
+    assert model < base
+
+
+def test_too_few_trips_keep_the_mean():
+    t = _trips(n=30)
+    agg = _seg(t.groupby(["minute", "weekday"]).agg(n=("y", "size"), label_sum=("y", "sum")).reset_index().astype({"n": float}))
+    pred = fit_predict_segment(agg, _seg(pd.DataFrame({"minute": [480], "weekday": [1]})))
+    assert abs(pred.predicted.iloc[0] - t.y.mean()) < 1e-9
