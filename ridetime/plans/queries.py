@@ -254,13 +254,19 @@ def same_day_travel_times(spark: SparkSession, base_dir: str, origin: str | None
 
 
 def _busiest_named_pair(p: Pipeline) -> tuple[str, str, str]:
-    """Stop names and direction of the segment with most trip samples (a default example pair)."""
+    """Stop names and direction of the segment with most trip samples (the default example pair).
+
+    Names come from the clean events at each stop (any event kind), the most
+    frequent (name, direction) first; every tie is broken by value.
+    """
     top = p.trip_samples().groupBy(*SEG).count().orderBy(F.col("count").desc(), *SEG).limit(1)
-    c = p.clean_events()
-    names = c.filter(F.col("event") == DEPARTURE).groupBy("route", "stop_id", "stop", "direction").count()
-    a = names.withColumnRenamed("stop_id", "depart_id").withColumnRenamed("stop", "o").withColumnRenamed("count", "n1")
-    b = names.withColumnRenamed("stop_id", "dest_id").withColumnRenamed("stop", "d").withColumnRenamed("count", "n2").drop("direction")
-    row = top.join(a, ["route", "depart_id"]).join(b, ["route", "dest_id"]).orderBy(F.col("n1").desc(), F.col("n2").desc()).first()
+    names = p.clean_events().groupBy("route", "stop_id", "stop", "direction").count()
+    a = names.select("route", F.col("stop_id").alias("depart_id"), F.col("stop").alias("o"), "direction", F.col("count").alias("n1"))
+    b = names.select("route", F.col("stop_id").alias("dest_id"), F.col("stop").alias("d"), F.col("count").alias("n2"))
+    row = (
+        top.join(a, ["route", "depart_id"]).join(b, ["route", "dest_id"])
+        .orderBy(F.col("n1").desc(), F.col("n2").desc(), "o", "d", "direction").first()
+    )
     return row["o"], row["d"], row["direction"]
 
 

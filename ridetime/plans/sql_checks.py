@@ -581,3 +581,41 @@ SELECT s.route, s.position, s.depart_id, s.dest_id, coalesce(t.tolerance_h, 12)
           AND m.dest_id = s.dest_id AND m.gap_s <= 3600 * coalesce(t.tolerance_h, 12)) AS n_rows
 FROM corrected_segments s LEFT JOIN tolerances t ON t.route = s.route AND t.dest_id = s.dest_id""")
 BY_QUERY["apply_stop_removals"] = APPLY_STOP_REMOVALS_SQL
+
+STAGES["named_pair"] = """
+SELECT a.stop AS o, b.stop AS d, a.direction
+FROM (SELECT route, depart_id, dest_id FROM trip_samples GROUP BY route, depart_id, dest_id
+      ORDER BY count(*) DESC, route, depart_id, dest_id LIMIT 1) t
+JOIN (SELECT route, stop_id, stop, direction, count(*) AS n FROM clean_events GROUP BY ALL) a
+  ON a.route = t.route AND a.stop_id = t.depart_id
+JOIN (SELECT route, stop_id, stop, direction, count(*) AS n FROM clean_events GROUP BY ALL) b
+  ON b.route = t.route AND b.stop_id = t.dest_id
+ORDER BY a.n DESC, b.n DESC, a.stop, b.stop, a.direction LIMIT 1
+"""
+STAGES["named_departures"] = """
+SELECT e.plate, e.route AS departure_route, e.time AS departure_time, CAST(e.time AS DATE) AS trip_date
+FROM clean_events e, named_pair p WHERE e.stop = p.o AND e.event = '離站' AND e.direction = p.direction
+"""
+STAGES["named_arrivals"] = """
+SELECT e.plate, e.route AS arrival_route, e.time AS arrival_time, CAST(e.time AS DATE) AS trip_date
+FROM clean_events e, named_pair p WHERE e.stop = p.d AND e.event = '進站' AND e.direction = p.direction AND e.plate IS NOT NULL
+"""
+_NAMED = _TRIPS + ["named_pair", "named_departures", "named_arrivals"]
+NAMED_STOP_TRAVEL_TIMES_SQL = _chain(_NAMED, """
+SELECT * FROM (
+  SELECT d.plate, d.departure_route, CASE WHEN date_diff('second', d.departure_time, a.arrival_time) <= 7200 THEN a.arrival_route END AS arrival_route,
+         d.departure_time, CASE WHEN date_diff('second', d.departure_time, a.arrival_time) <= 7200 THEN a.arrival_time END AS arrival_time,
+         CASE WHEN date_diff('second', d.departure_time, a.arrival_time) <= 7200 THEN date_diff('second', d.departure_time, a.arrival_time) / 60.0 END AS duration_min
+  FROM named_departures d ASOF LEFT JOIN named_arrivals a ON d.plate = a.plate AND a.arrival_time >= d.departure_time)
+WHERE plate IS NOT NULL AND departure_route IS NOT NULL AND arrival_route IS NOT NULL AND departure_time IS NOT NULL
+  AND arrival_time IS NOT NULL AND duration_min IS NOT NULL""")
+SAME_DAY_TRAVEL_TIMES_SQL = _chain(_NAMED, """
+SELECT * FROM (
+  SELECT d.plate, d.trip_date, d.departure_time,
+         CASE WHEN date_diff('second', d.departure_time, a.arrival_time) <= 7200 THEN a.arrival_time END AS arrival_time,
+         CASE WHEN date_diff('second', d.departure_time, a.arrival_time) <= 7200 THEN date_diff('second', d.departure_time, a.arrival_time) / 60.0 END AS duration_min
+  FROM named_departures d ASOF LEFT JOIN named_arrivals a
+    ON d.plate = a.plate AND d.trip_date = a.trip_date AND a.arrival_time >= d.departure_time)
+WHERE plate IS NOT NULL AND trip_date IS NOT NULL AND departure_time IS NOT NULL AND arrival_time IS NOT NULL AND duration_min IS NOT NULL""")
+BY_QUERY["named_stop_travel_times"] = NAMED_STOP_TRAVEL_TIMES_SQL
+BY_QUERY["same_day_travel_times"] = SAME_DAY_TRAVEL_TIMES_SQL
