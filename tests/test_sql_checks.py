@@ -1,4 +1,7 @@
-"""Each query equals its independent DuckDB statement on the smallest tables."""
+"""Each query equals its independent DuckDB statement on the smallest tables and, when
+present, on the copy with nulls, repeated rows and repeated keys."""
+
+import os
 
 import pytest
 
@@ -11,3 +14,17 @@ from ridetime.plans.sql_checks import BY_QUERY
 def test_query_matches_sql(spark, small_dir, name):
     ok, msg = compare(getattr(q, name)(spark, small_dir), BY_QUERY[name], small_dir)
     assert ok, msg
+
+
+ODD_CHECKS = ["clean_stop_events", "stop_sequences", "select_route_stops", "ideal_tolerances", "segment_trip_samples",
+              "baseline_scorecard", "validate_requests", "nearest_stop_to_pings", "nearest_route_stop_to_pings",
+              "stop_catalogue", "dedup_route_stops", "apply_stop_removals"]
+
+
+@pytest.mark.parametrize("name", ODD_CHECKS)
+def test_query_matches_sql_on_odd_rows(spark, data_root, name):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables")
+    ok, msg = compare(getattr(q, name)(spark, odd), BY_QUERY[name], odd)
+    assert ok, msg
