@@ -184,3 +184,25 @@ def sample_rows(df: DataFrame, n: int = 20, seed: int = 7, key=("source_file", "
     """
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in key])
     return df.orderBy(h, *key).limit(n)
+
+
+def ordered(df: DataFrame, keys: list, n: int | None = None) -> DataFrame:
+    """Report order over ``keys`` (Columns or names, e.g. ``F.col("n").desc()``), optionally the first n rows.
+
+    With ``n`` Spark runs a top-n: each partition keeps n rows before the merge.
+    """
+    out = df.orderBy(*keys)
+    return out.limit(n) if n is not None else out
+
+
+def keep_routes(df: DataFrame, routes: DataFrame, column: str = "route") -> DataFrame:
+    """Rows of the listed routes (a semi-join; the route list is a small dimension)."""
+    return df.join(routes.select(F.col(routes.columns[0]).alias(column)).distinct(), column, "left_semi")
+
+
+def stack(frames: list[DataFrame]) -> DataFrame:
+    """Union of frames by column name (all rows kept)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -48,7 +48,10 @@ def audit_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_stop_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _p(spark, base_dir).clean_events()
+    """Clean events (written as a table), with the rows dropped by cleaning counted beside them."""
+    p = _p(spark, base_dir)
+    p.cleaning_counts()
+    return p.clean_events()
 
 
 def stop_event_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -231,7 +234,10 @@ def daily_imbalance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def segment_trip_samples(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _p(spark, base_dir).trip_samples().select(
+    """Trip samples (train and test stored as separate partitions), with null counts per column written beside them."""
+    p = _p(spark, base_dir)
+    p.stage("trip_sample_null_counts", lambda: ev.null_profile(p.trip_samples()))
+    return p.trip_samples().select(
         *SEG, "plate", "departure_time", "arrival_time", "travel_minutes", "minutes_from_midnight", "day_of_week", "split"
     )
 

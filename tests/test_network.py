@@ -1,5 +1,7 @@
 """Stop ranking, sequences and greedy thinning on hand-built routes."""
 
+from pyspark.sql import functions as F
+
 from ridetime.operators import network as net
 
 KM_LAT = 1 / 111.19493  # degrees of latitude per kilometre (R = 6,371 km)
@@ -65,3 +67,15 @@ def test_segments_pair_consecutive_positions(spark):
     sel = spark.createDataFrame([("r", 1, 10), ("r", 2, 20), ("r", 3, 30)], "route string, position int, stop_id int")
     got = [(r["position"], r["depart_id"], r["dest_id"]) for r in net.segments(sel).orderBy("position").collect()]
     assert got == [(1, 10, 20), (2, 20, 30)]
+
+
+def test_keep_routes_ordered_and_stack(spark):
+    from ridetime.operators.events import keep_routes, ordered, stack
+
+    df = spark.createDataFrame([("a", 3), ("b", 1), ("c", 2), ("a", 5)], "route string, n int")
+    routes = spark.createDataFrame([("a",), ("c",), ("a",)], "r string")
+    kept = keep_routes(df, routes)
+    assert sorted((r["route"], r["n"]) for r in kept.collect()) == [("a", 3), ("a", 5), ("c", 2)]
+    top = ordered(kept, [F.col("n").desc(), "route"], 2).collect()
+    assert [(r["route"], r["n"]) for r in top] == [("a", 5), ("a", 3)]
+    assert stack([df, df.select("n", "route")]).count() == 8
