@@ -60,10 +60,15 @@ def for_routes(df: DataFrame, routes=None, prefix: str | None = None, column: st
 
 
 def in_period(df: DataFrame, start: str | None = None, end: str | None = None, step_days: int | None = None,
-              time_col: str = "time") -> DataFrame:
-    """Rows whose date lies in [start, end] (whole days), optionally every ``step_days``-th day from start."""
-    d = F.to_date(F.col(time_col))
+              time_col: str = "time", prefix: str | None = None, text_col: str = "GPSTime") -> DataFrame:
+    """Rows whose date lies in [start, end] (whole days), optionally every ``step_days``-th day from start,
+    and/or whose raw time text starts with ``prefix`` (such as '2025-03-01T07')."""
+    d = F.to_date(F.col(time_col)) if time_col in df.columns else None
     cond = F.lit(True)
+    if prefix is not None:
+        cond = cond & F.col(text_col).startswith(prefix)
+    if d is None:
+        return df.filter(cond)
     if start is not None:
         cond = cond & (d >= F.to_date(F.lit(start)))
     if end is not None:
@@ -206,3 +211,11 @@ def stack(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def one_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
+    """One row per key: the first under ``order`` (make it a total order, or ties pick any row)."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")

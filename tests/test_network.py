@@ -79,3 +79,18 @@ def test_keep_routes_ordered_and_stack(spark):
     top = ordered(kept, [F.col("n").desc(), "route"], 2).collect()
     assert [(r["route"], r["n"]) for r in top] == [("a", 5), ("a", 3)]
     assert stack([df, df.select("n", "route")]).count() == 8
+
+
+def test_period_prefix_and_one_per_key(spark):
+    import datetime as dt
+
+    from ridetime.operators.events import in_period, one_per_key
+
+    rows = [("2025-03-01T07:10:00+08:00", dt.datetime(2025, 3, 1, 7, 10), "a", 2),
+            ("2025-03-08T07:10:00+08:00", dt.datetime(2025, 3, 8, 7, 10), "a", 1),
+            ("2025-03-09T08:00:00+08:00", dt.datetime(2025, 3, 9, 8, 0), "b", 1)]
+    df = spark.createDataFrame(rows, "GPSTime string, time timestamp_ntz, k string, v int")
+    assert in_period(df, "2025-03-01", "2025-03-08", 7).count() == 2
+    assert in_period(df, prefix="2025-03-0").count() == 3 and in_period(df, prefix="2025-03-09T08").count() == 1
+    got = sorted((r["k"], r["v"]) for r in one_per_key(df, ["k"], ["v", "GPSTime"]).collect())
+    assert got == [("a", 1), ("b", 1)]
