@@ -118,8 +118,14 @@ def route_candidates(route_stops_dedup: DataFrame) -> DataFrame:
 
 
 def nearest_route_stop(pings: DataFrame, route_stops_dedup: DataFrame) -> DataFrame:
-    """Every ping with the nearest stop on its own sub-route (ties to the lowest StopUID); nulls when none."""
-    cands = F.broadcast(route_candidates(route_stops_dedup))
+    """Every ping with the nearest stop on its own sub-route (ties to the lowest StopUID); nulls when none.
+
+    The per-route candidate arrays are broadcast when the route-stop catalogue
+    is under ``MAX_BROADCAST_STOPS`` rows, else joined by a shuffle on the route.
+    """
+    cands = route_candidates(route_stops_dedup)
+    if route_stops_dedup.count() <= MAX_BROADCAST_STOPS:
+        cands = F.broadcast(cands)
     p = _with_xyz(pings, "PositionLat", "PositionLon")
     p = p.join(cands, F.col("SubRouteID") == F.col("_route"), "left")
     best = F.array_min(
