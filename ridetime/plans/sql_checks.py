@@ -619,3 +619,36 @@ SELECT * FROM (
 WHERE plate IS NOT NULL AND trip_date IS NOT NULL AND departure_time IS NOT NULL AND arrival_time IS NOT NULL AND duration_min IS NOT NULL""")
 BY_QUERY["named_stop_travel_times"] = NAMED_STOP_TRAVEL_TIMES_SQL
 BY_QUERY["same_day_travel_times"] = SAME_DAY_TRAVEL_TIMES_SQL
+
+AUDIT_FEED_HEADERS_SQL = """
+SELECT file_name, header_line, has_bom, mismatch_at FROM (
+  SELECT file_name, header_line, starts_with(header_line, chr(65279)) AS has_bom, bare,
+         coalesce(list_min(list_filter(range(1, least(len(names), """ + str(len(FEED_COLUMNS)) + """) + 1),
+                                       lambda i: names[i] <> expected[i])),
+                  CASE WHEN len(names) <> """ + str(len(FEED_COLUMNS)) + """ THEN least(len(names), """ + str(len(FEED_COLUMNS)) + """) + 1 END
+         )::INTEGER AS mismatch_at
+  FROM (SELECT *, string_split(bare, ',') AS names, string_split('""" + ",".join(FEED_COLUMNS) + """', ',') AS expected
+        FROM (SELECT *, CASE WHEN starts_with(header_line, chr(65279)) THEN substr(header_line, 2) ELSE header_line END AS bare
+              FROM feed_files)))
+WHERE bare <> '""" + ",".join(FEED_COLUMNS) + """'
+"""
+VEHICLE_TRACE_SQL = f"""
+WITH v AS (SELECT SubRouteID, Direction, PlateNumb FROM gps_pings WHERE DutyStatus = '開始'
+           GROUP BY ALL ORDER BY count(*) DESC, SubRouteID, Direction, PlateNumb LIMIT 1),
+rs AS (SELECT * FROM ({DEDUP_ROUTE_STOPS_SQL}) WHERE PositionLat IS NOT NULL AND PositionLon IS NOT NULL),
+p AS (SELECT row_number() OVER () AS pid, g.* FROM gps_pings g JOIN v
+        ON g.SubRouteID = v.SubRouteID AND g.Direction = v.Direction AND g.PlateNumb = v.PlateNumb
+      WHERE g.DutyStatus = '開始'),
+best AS (
+  SELECT p.pid, arg_min(rs.StopNameZh_tw, ({_hav('p.PositionLat', 'p.PositionLon', 'rs.PositionLat', 'rs.PositionLon')}, rs.StopUID)) AS name,
+         round(min({_hav('p.PositionLat', 'p.PositionLon', 'rs.PositionLat', 'rs.PositionLon')}), 2) AS d
+  FROM p JOIN rs ON rs.SubRouteID = p.SubRouteID
+  WHERE p.PositionLat IS NOT NULL AND p.PositionLon IS NOT NULL GROUP BY p.pid)
+SELECT (row_number() OVER (ORDER BY CASE WHEN regexp_full_match(p.GPSTime, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\+08:00')
+                                    THEN try_strptime(substr(p.GPSTime, 1, 19), '%Y-%m-%dT%H:%M:%S') END NULLS LAST,
+                                p.GPSTime, p.PositionLat, p.PositionLon))::INTEGER AS seq,
+       p.GPSTime, p.PositionLat, p.PositionLon, b.name AS nearest_stop_name, b.d AS distance_m
+FROM p JOIN best b ON b.pid = p.pid WHERE b.d < 100
+"""
+BY_QUERY["audit_feed_headers"] = AUDIT_FEED_HEADERS_SQL
+BY_QUERY["vehicle_trace"] = VEHICLE_TRACE_SQL
