@@ -40,10 +40,12 @@ def ingest_stop_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def audit_feed_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed files whose header line differs from the feed schema, with the first differing position."""
     return feed.audit_headers(_p(spark, base_dir).source("feed_files"))
 
 
 def audit_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed file: rows, rows failing the typed parse, header check and whether the file is rejected."""
     return _p(spark, base_dir).file_audit()
 
 
@@ -55,39 +57,48 @@ def clean_stop_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stop_event_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nulls per column of the raw stop-event feed (one pass)."""
     return ev.null_profile(_p(spark, base_dir).source("stop_events"))
 
 
 def stop_event_distinct_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct values per raw feed column, a null counting as one value."""
     return ev.distinct_profile(_p(spark, base_dir).source("stop_events"))
 
 
 def approx_distinct_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct values per raw feed column from mergeable sketches, exact when small."""
     return ev.approx_distinct_profile(_p(spark, base_dir).source("stop_events"))
 
 
 def stop_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean events per sub-route, stop and event kind."""
     return ev.stop_event_counts(_p(spark, base_dir).clean_events())
 
 
 def feed_time_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last event time, rows, days and vehicles per sub-route of the clean feed."""
     return ev.time_coverage(_p(spark, base_dir).clean_events())
 
 
 def weekly_sample_days(spark: SparkSession, base_dir: str, start: str = "2025-03-03", end: str = "2026-02-28", step: int = 7) -> DataFrame:
+    """Clean events, routes and vehicles on every seventh day of a date range."""
     return ev.weekly_sample_days(_p(spark, base_dir).clean_events(), start, end, step)
 
 
 def line_of_subroute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sub-route id split into line, base line, variant and direction digit."""
     return ev.line_of_subroute(_p(spark, base_dir).accepted_view())
 
 
 def sample_stop_events(spark: SparkSession, base_dir: str, n: int = 20, seed: int = 7) -> DataFrame:
+    """A reproducible seeded sample of raw feed rows for spot checks."""
     raw = _p(spark, base_dir).source("stop_events")
     return ev.sample_rows(raw, n, seed).select("source_file", "line_no", "PlateNumb", "SubRouteID", "StopID", "A2EventType", "GPSTime")
 
 
 def route_discrepancies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sub-routes present only in the route catalogue or only in the accepted feed."""
     p = _p(spark, base_dir)
     return net.route_discrepancies(p.source("route_stops"), p.accepted_view())
 
@@ -96,10 +107,12 @@ def route_discrepancies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stop_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One record per stop id, preferring complete coordinates, then a fixed order."""
     return _p(spark, base_dir).stop_catalogue()
 
 
 def dedup_route_stops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One route-catalogue row per sub-route and stop name, for nearest-stop matching."""
     return cat.dedup_route_stops(_p(spark, base_dir).source("route_stops"))
 
 
@@ -112,6 +125,7 @@ def flatten_route_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_gps_pings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """GPS pings with their times parsed; unparseable values become null."""
     return parse_pings(_p(spark, base_dir).source("gps_pings"))
 
 
@@ -119,55 +133,67 @@ def parse_gps_pings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def route_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sub-routes seen in both the training and test periods, with zero-based codes."""
     return _p(spark, base_dir).route_vocabulary()
 
 
 def category_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fixed route and weekday codes shared by training, testing and serving."""
     return fe.category_codes(_p(spark, base_dir).route_vocabulary())
 
 
 def stop_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recorded visits per sub-route and stop: the larger of arrivals and departures."""
     return _p(spark, base_dir).stop_traffic()
 
 
 def stop_traffic_rank(spark: SparkSession, base_dir: str, top_half: bool = False) -> DataFrame:
+    """Stops ranked by traffic within each sub-route, optionally the busier half of long routes."""
     return net.rank_stops(_p(spark, base_dir).stop_traffic(), top_half)
 
 
 def top_stops_by_traffic(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """The k busiest route stops of the whole network."""
     return net.top_stops(_p(spark, base_dir).stop_traffic(), k)
 
 
 def stop_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most frequent stop sequence per sub-route and stop, with conflicting ones."""
     return _p(spark, base_dir).stop_sequences()
 
 
 def select_route_stops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Well-recorded stops of each supported sub-route, at least 4 km apart, in route order."""
     p = _p(spark, base_dir)
     p.supported_routes()
     return p.selected_stops()
 
 
 def route_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Consecutive pairs of selected stops: the segments whose travel times are modelled."""
     return _p(spark, base_dir).segments()
 
 
 def route_stop_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observed and selected stops per sub-route, with the short-route flags."""
     p = _p(spark, base_dir)
     return net.route_stop_counts(p.clean_events(), p.thinned_stops())
 
 
 def drop_excluded_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vocabulary route marked kept, excluded by hand, or with too few stops."""
     p = _p(spark, base_dir)
     return net.route_status(p.route_vocabulary(), p.source("network_overrides"), p.thinned_stops())
 
 
 def routes_without_stops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Supported routes left without a stop list."""
     p = _p(spark, base_dir)
     return net.routes_without_stops(p.route_vocabulary(), p.source("network_overrides"), p.selected_stops())
 
 
 def selected_stops_with_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Selected stops with names and coordinates from the catalogue."""
     p = _p(spark, base_dir)
     return net.with_stop_details(p.selected_stops(), p.stop_catalogue()).select(
         "route", "position", "stop_id", "name_zh", "name_en", "lat", "lon"
@@ -175,15 +201,18 @@ def selected_stops_with_details(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def segment_distances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Great-circle length of every segment."""
     p = _p(spark, base_dir)
     return net.segment_distances(p.segments(), p.stop_catalogue())
 
 
 def journey_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every origin and later destination the journey service can answer."""
     return net.journey_catalogue(_p(spark, base_dir).selected_stops())
 
 
 def events_at_stops(spark: SparkSession, base_dir: str, event: str | None = None, direction: str | None = None) -> DataFrame:
+    """Clean events at the selected stops, with the columns trip matching needs."""
     p = _p(spark, base_dir)
     c = p.clean_events()
     if event is not None:
@@ -199,20 +228,24 @@ def events_at_stops(spark: SparkSession, base_dir: str, event: str | None = None
 
 
 def next_arrival_asof(spark: SparkSession, base_dir: str, window_h: float = 2) -> DataFrame:
+    """Each segment departure with the vehicle's next arrival at the segment end within a window."""
     p = _p(spark, base_dir)
     window_s = int(round(window_h * 3600))
     return tr.next_arrival(p.departure_matches(int(-(-window_s // 3600))), window_s)
 
 
 def tolerance_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matched departures of every segment for windows of 1 to 12 hours."""
     return tr.curve_rows(_p(spark, base_dir).tolerance_curve())
 
 
 def ideal_tolerances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per segment, the smallest window in hours at which matches stop growing (written as a table)."""
     return _p(spark, base_dir).tolerances()
 
 
 def tolerance_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Segments and matches per chosen window, and segments with no match."""
     return tr.tolerance_audit(_p(spark, base_dir).tolerances())
 
 
@@ -225,10 +258,12 @@ def export_tolerances_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def apply_stop_removals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Segments and windows after splicing hand-listed faulty stops out of the routes."""
     return _p(spark, base_dir).corrected_tolerances()
 
 
 def daily_imbalance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Segment-days with fewer origin departures than destination arrivals (lost records)."""
     p = _p(spark, base_dir)
     return tr.daily_imbalance(p.clean_events(), p.segments())
 
@@ -253,6 +288,7 @@ def named_stop_travel_times(spark: SparkSession, base_dir: str, origin: str | No
 
 def same_day_travel_times(spark: SparkSession, base_dir: str, origin: str | None = None, destination: str | None = None,
                           direction: str | None = None, window_h: float = 2, routes=None) -> DataFrame:
+    """Named-stop travel times where the arrival must fall on the departure's date (trips over midnight are lost)."""
     p = _p(spark, base_dir)
     if origin is None or destination is None or direction is None:
         origin, destination, direction = _busiest_named_pair(p)
@@ -277,21 +313,25 @@ def _busiest_named_pair(p: Pipeline) -> tuple[str, str, str]:
 
 
 def plausible_trips(spark: SparkSession, base_dir: str, lo: float = 20, hi: float = 120) -> DataFrame:
+    """Trip samples with durations inside plausible bounds."""
     return tr.plausible_trips(segment_trip_samples(spark, base_dir), lo, hi).select(
         *SEG, "plate", "departure_time", "travel_minutes", "split"
     )
 
 
 def train_test_split(spark: SparkSession, base_dir: str, last_train_date: str = "2025-12-31") -> DataFrame:
+    """Trip samples split in time at a separating date."""
     t = _p(spark, base_dir).trip_samples()
     return fe.time_split(t, last_train_date).select(*SEG, "departure_time", "travel_minutes", "split")
 
 
 def trip_rush_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trip samples labelled with the rush band of their departure."""
     return fe.with_rush_band(_p(spark, base_dir).trip_samples()).select(*SEG, "departure_time", "travel_minutes", "band")
 
 
 def trip_holiday_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trip samples with holiday and long-holiday flags of their departure date."""
     p = _p(spark, base_dir)
     return fe.with_holidays(p.trip_samples(), p.source("holiday_calendar")).select(
         *SEG, "departure_time", "travel_minutes", "is_holiday", "is_long_holiday"
@@ -299,16 +339,19 @@ def trip_holiday_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weekend_weights(spark: SparkSession, base_dir: str, weekend_weight: float = 2) -> DataFrame:
+    """Training weight and evaluation subset of every trip sample."""
     return fe.with_weekend_weight(_p(spark, base_dir).trip_samples(), weekend_weight).select(
         *SEG, "departure_time", "weight", "subset"
     )
 
 
 def segment_travel_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean, count and spread of training minutes per segment (written as a table)."""
     return _p(spark, base_dir).segment_means()
 
 
 def encoded_trip_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model-ready trip samples for train and test (written as separate tables)."""
     return _p(spark, base_dir).encoded().select(*fe.ENCODED_COLUMNS)
 
 
@@ -326,22 +369,27 @@ def build_training_data(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trip_duration_histogram(spark: SparkSession, base_dir: str, width: float = 5) -> DataFrame:
+    """Trip durations per split in fixed-width minute bins."""
     return fe.histogram(_p(spark, base_dir).trip_samples(), width)
 
 
 def daily_trip_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Same-day trips per segment with each day's trip count."""
     return fe.daily_trip_profile(_p(spark, base_dir).trip_samples())
 
 
 def extreme_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Segments with implausibly long trips."""
     return fe.extreme_segments(_p(spark, base_dir).trip_samples())
 
 
 def segment_duration_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quartiles, fences and outlier counts per segment, weekday and rush band."""
     return fe.duration_summary(_p(spark, base_dir).trip_samples())
 
 
 def approx_segment_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile minutes per segment."""
     return fe.approx_quantiles(_p(spark, base_dir).trip_samples())
 
 
@@ -353,19 +401,23 @@ def _baseline(p: Pipeline, stat: str = "mean") -> DataFrame:
 
 
 def baseline_predictions(spark: SparkSession, base_dir: str, stat: str = "mean") -> DataFrame:
+    """Each test trip predicted by its segment's training mean or median."""
     return _baseline(_p(spark, base_dir), stat).select(*SEG, "departure_time", "actual", "predicted")
 
 
 def baseline_regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RMSE, MAE and R² of the mean baseline per segment and overall."""
     return me.regression_metrics(baseline_predictions(spark, base_dir))
 
 
 def baseline_passenger_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shares of baseline errors within 10% and 5% of the segment mean, and the p90 error."""
     s = baseline_predictions(spark, base_dir).filter(F.col("predicted").isNotNull()).withColumn("basis", F.col("predicted"))
     return me.passenger_metrics(s, SEG, "basis").select(*SEG, "n", "basis", "loose_pct", "strict_pct", "p90_abs_error")
 
 
 def baseline_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-segment scorecard of the mean baseline, with stop names, to two decimals."""
     p = _p(spark, base_dir)
     details = net.with_stop_details(p.selected_stops(), p.stop_catalogue())
     return me.scorecard(_baseline(p), details)
@@ -379,6 +431,7 @@ def _model_scored(p: Pipeline) -> DataFrame:
 
 
 def train_network_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit, save and score the weighted network model on the test period."""
     return _p(spark, base_dir).test_predictions().select(*SEG, "departure_time", "label", "predicted")
 
 
@@ -394,21 +447,25 @@ def score_test_trips(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def network_model_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-segment scorecard of the network model, in the baseline's form."""
     p = _p(spark, base_dir)
     details = net.with_stop_details(p.selected_stops(), p.stop_catalogue())
     return me.scorecard(_model_scored(p), details)
 
 
 def split_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scorecards of weekday and weekend test trips against the pooled segment mean."""
     return me.split_scorecard(_model_scored(_p(spark, base_dir)))
 
 
 def compare_model_scorecards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Baseline and network scorecards side by side, per segment and overall."""
     p = _p(spark, base_dir)
     return me.compare_models({"baseline": _baseline(p), "network": _model_scored(p)})
 
 
 def model_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The network model's inputs ranked by importance."""
     return _p(spark, base_dir).network_model().feature_importance()
 
 
@@ -451,6 +508,7 @@ def tune_network_model(spark: SparkSession, base_dir: str, n_trials: int = 4, ma
 
 
 def validate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every journey request checked: route, stops in order, departure time; reason when rejected."""
     p = _p(spark, base_dir)
     return jr.validate_requests(p.source("journey_requests"), p.selected_stops()).select("request_id", "valid", "reason", "depart_at")
 
@@ -460,11 +518,13 @@ def _valid(p: Pipeline) -> DataFrame:
 
 
 def journey_legs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ordered segments of every valid journey request."""
     p = _p(spark, base_dir)
     return jr.journey_legs(_valid(p), p.segments())
 
 
 def baseline_journey_eta(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrival of every valid request when each leg takes its segment's training mean."""
     p = _p(spark, base_dir)
     legs = jr.journey_legs(_valid(p), p.segments())
     train = p.trip_samples().filter("split = 'train'")
@@ -475,6 +535,7 @@ def baseline_journey_eta(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def arrival_bound(spark: SparkSession, base_dir: str, margin_minutes: float = 10) -> DataFrame:
+    """Expected and 'usually latest' arrival of every valid request."""
     return jr.arrival_bound(baseline_journey_eta(spark, base_dir), margin_minutes)
 
 
@@ -504,12 +565,14 @@ def export_serving_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def nearest_stop_to_pings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every GPS ping with its exact nearest catalogued stop and the distance."""
     p = _p(spark, base_dir)
     pings = p.source("gps_pings").select("PlateNumb", "RouteID", "SubRouteID", "GPSTime", "PositionLat", "PositionLon")
     return geo.nearest_stop(pings, p.stop_catalogue())
 
 
 def nearest_route_stop_to_pings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every GPS ping with the nearest stop on its own sub-route and the distance."""
     p = _p(spark, base_dir)
     pings = p.source("gps_pings").select("PlateNumb", "SubRouteID", "GPSTime", "PositionLat", "PositionLon")
     return geo.nearest_route_stop(pings, cat.dedup_route_stops(p.source("route_stops")))
