@@ -10,8 +10,9 @@ join, so pings are never shuffled) and takes ``array_min`` over the
 candidates. A best chord of at most ``s`` is provably the nearest stop,
 because every stop within ``s`` lies in the 27 neighbouring cubes. Pings that
 are not resolved retry on coarser cubes; the last level's cubes are wider
-than the sphere, so it is exact for every ping. Only unresolved pings reach
-the coarse levels (the fine pass is checkpointed first).
+than the sphere, so it is exact for every ping. Each level runs only on the
+pings the finer levels left unresolved (checkpointed in between), so the
+large candidate arrays of coarse cubes meet few rows.
 
 *Own route* (``nearest_route_stop``): each route has few stops, so one
 candidate array per route is broadcast and joined on the route id.
@@ -26,8 +27,8 @@ from ridetime.functions.geo import chord_to_arc_m, unit_xyz
 from ridetime.functions.timeparse import feed_wall_clock
 from ridetime.schemas import EARTH_RADIUS_M
 
-# Cube sides in metres for the fine pass; the final pass uses cubes wider than the sphere.
-FINE_LEVELS_M = (1_000.0, 16_000.0)
+# Cube sides in metres, finest first; a last level uses cubes wider than the sphere.
+LEVELS_M = (1_000.0, 16_000.0, 256_000.0)
 MAX_BROADCAST_STOPS = 2_000_000
 
 
@@ -82,25 +83,36 @@ def _resolve(pings_xyz: DataFrame, stops_xyz: DataFrame, sides: list[float], bro
     return df.withColumn("_hit", best.otherwise(F.lit(None)))
 
 
-def nearest_stop(pings: DataFrame, catalogue: DataFrame, fine_levels_m=FINE_LEVELS_M) -> DataFrame:
+def nearest_stop(pings: DataFrame, catalogue: DataFrame, levels_m=LEVELS_M) -> DataFrame:
     """Every ping with its exact nearest catalogued stop (name, uid, metres to 2 decimals).
 
-    Pings without both coordinates keep nulls. Repeated pings are kept.
+    The finest cubes resolve almost every ping in one map-side pass; each
+    coarser level then runs only on the pings still unresolved (checkpointed
+    in between), so the large candidate arrays of coarse cubes are joined to
+    few rows. The last level's cubes are wider than the sphere, so every ping
+    with coordinates is resolved exactly. Pings without both coordinates keep
+    nulls. Repeated pings are kept.
     """
     stops = catalogue.filter("has_coords").select("stop_id", "lat", "lon")
     n_stops = stops.count()
     broadcast = n_stops <= MAX_BROADCAST_STOPS
     stops_xyz = _with_xyz(stops, "lat", "lon").select("stop_id", "_x", "_y", "_z")
     has = F.col("PositionLat").isNotNull() & F.col("PositionLon").isNotNull()
-    p = _with_xyz(pings, "PositionLat", "PositionLon").withColumn("_has", has)
-    fine = _resolve(p, stops_xyz, [m / EARTH_RADIUS_M for m in fine_levels_m], broadcast)
-    fine = fine.drop(*[c for c in fine.columns if c.startswith("_c")]).checkpoint()
-    pending = fine.filter(F.col("_has") & F.col("_hit").isNull() & F.lit(n_stops > 0))
-    done = fine.filter(~(F.col("_has") & F.col("_hit").isNull() & F.lit(n_stops > 0)))
-    if pending.limit(1).count() > 0:
-        # Cubes of side 2.0 contain the whole unit sphere within any 27-neighbourhood.
-        coarse = _resolve(pending.drop("_hit"), stops_xyz, [2.0], broadcast)
-        done = done.unionByName(coarse.drop(*[c for c in coarse.columns if c.startswith("_c")]))
+    todo = _with_xyz(pings, "PositionLat", "PositionLon").withColumn("_has", has)
+    if n_stops == 0:
+        todo = todo.withColumn("_has", F.lit(False))
+    # Cubes of side 2.0 contain the whole unit sphere within any 27-neighbourhood.
+    sides = [m / EARTH_RADIUS_M for m in levels_m] + [2.0]
+    done = None
+    for side in sides:
+        step = _resolve(todo, stops_xyz, [side], broadcast)
+        step = step.drop(*[c for c in step.columns if c.startswith("_c")]).checkpoint()
+        open_ = F.col("_has") & F.col("_hit").isNull()
+        settled = step.filter(~open_)
+        done = settled if done is None else done.unionByName(settled)
+        todo = step.filter(open_).drop("_hit")
+        if todo.limit(1).count() == 0:
+            break
     names = catalogue.select(F.col("stop_id").alias("_sid"), F.col("name_zh").alias("nearest_stop_name"), F.col("stop_uid").alias("nearest_stop_uid"))
     out = done.join(names, F.col("_hit.stop_id") == F.col("_sid"), "left")
     out = out.withColumn("distance_m", F.round(chord_to_arc_m(F.col("_hit.chord")), 2))
