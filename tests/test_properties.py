@@ -64,6 +64,9 @@ def test_plans_have_no_cartesian_product_or_python(spark, data_root):
             assert bad not in plan
     matches_plan = tr.departure_matches(p.clean_events(), p.segments())._jdf.queryExecution().executedPlan().toString()
     assert matches_plan.count("Exchange hashpartitioning") == 1
+    # The shuffle keys include the day bucket, so one busy vehicle or route is split by day.
+    ex = matches_plan[matches_plan.index("Exchange hashpartitioning"):].split(")")[0]
+    assert "_b" in ex and ex.count("_k") == 4
 
 
 def test_asof_ignores_input_partitioning(spark):
