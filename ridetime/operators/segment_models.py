@@ -75,7 +75,7 @@ def _go_left(kind, rule, m, d):
 
 
 def _fit_tree(m, d, g, n, max_leaves, min_rows):
-    """Leaf-wise tree: returns (rules, leaf values) where rules list (path conditions) per leaf."""
+    """Leaf-wise tree: returns (path conditions per leaf, leaf values, training point indices per leaf)."""
     leaves = [(np.arange(len(m)), [])]
     splits = [_best_split(m, d, g, n, min_rows)]
     while len(leaves) < max_leaves:
@@ -90,7 +90,7 @@ def _fit_tree(m, d, g, n, max_leaves, min_rows):
             leaves.append((sel, path + [(kind, rule, side)]))
             splits.append(_best_split(m[sel], d[sel], g[sel], n[sel], min_rows))
     values = [g[idx].sum() / n[idx].sum() for idx, _ in leaves]
-    return [p for _, p in leaves], values
+    return [p for _, p in leaves], values, [idx for idx, _ in leaves]
 
 
 def _apply_tree(paths, values, m, d):
@@ -118,10 +118,11 @@ def fit_predict_segment(train: pd.DataFrame, test: pd.DataFrame, n_trees: int =
     pred = np.full(len(tm), s.sum() / n.sum())
     for _ in range(n_trees):
         g = s - n * f
-        paths, values = _fit_tree(m, d, g, n, max_leaves, min_rows)
+        paths, values, members = _fit_tree(m, d, g, n, max_leaves, min_rows)
         if len(values) == 1:
             break
-        f += learning_rate * _apply_tree(paths, values, m, d)
+        for idx, v in zip(members, values):
+            f[idx] += learning_rate * v
         pred += learning_rate * _apply_tree(paths, values, tm, td)
     out = test[[*SEG, "minute", "weekday"]].copy()
     out["predicted"] = pred
