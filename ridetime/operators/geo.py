@@ -114,6 +114,8 @@ def nearest_stop(pings: DataFrame, catalogue: DataFrame, levels_m=LEVELS_M) -> D
         if todo.limit(1).count() == 0:
             break
     names = catalogue.select(F.col("stop_id").alias("_sid"), F.col("name_zh").alias("nearest_stop_name"), F.col("stop_uid").alias("nearest_stop_uid"))
+    # One row per stop: bounded by the stop count checked above.
+    names = F.broadcast(names) if broadcast else names
     out = done.join(names, F.col("_hit.stop_id") == F.col("_sid"), "left")
     out = out.withColumn("distance_m", F.round(chord_to_arc_m(F.col("_hit.chord")), 2))
     return out.drop("_x", "_y", "_z", "_has", "_hit", "_sid")
