@@ -72,7 +72,8 @@ def _scale():
     return F.greatest(F.col("mean_minutes"), F.lit(1.0))
 
 
-def build_pipeline(params: GBTParams, n_routes: int, weight_col: str | None = "weight") -> Pipeline:
+def build_pipeline(params: GBTParams, n_routes: int) -> Pipeline:
+    """Assembler and boosted trees on the ratio target, weighted by ``fit_weight``."""
     gbt = GBTRegressor(
         featuresCol="features", labelCol="ratio", predictionCol="predicted_ratio", lossType="squared",
         maxIter=params.max_iter, maxDepth=params.max_depth, stepSize=params.step_size,
@@ -166,7 +167,7 @@ def fit_network_model(train_encoded: DataFrame, vocabulary: DataFrame, means: Da
     df = model_frame(fill_mean(train_encoded, route_means, global_mean), n_routes)
     base_w = F.col("weight") if weighted else F.lit(1.0)
     df = df.withColumn("ratio", F.col("label") / _scale()).withColumn("fit_weight", base_w * _scale() * _scale())
-    model = build_pipeline(params, n_routes, "weight" if weighted else None).fit(df)
+    model = build_pipeline(params, n_routes).fit(df)
     return NetworkModel(model, vocabulary, means, route_means, global_mean)
 
 
