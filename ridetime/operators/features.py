@@ -11,8 +11,13 @@ from ridetime.operators.trips import SEG, with_split
 from ridetime.schemas import LAST_TRAIN_DATE, WEEKDAYS, WEEKEND
 
 
-def with_rush_band(trips: DataFrame, time_col: str = "departure_time") -> DataFrame:
-    return trips.withColumn("band", rush_band(time_col))
+MORNING_RUSH = ("07:30:00", "09:30:00")
+EVENING_RUSH = ("16:30:00", "20:00:00")
+
+
+def with_rush_band(trips: DataFrame, time_col: str = "departure_time", morning=MORNING_RUSH, evening=EVENING_RUSH) -> DataFrame:
+    """Adds ``band``: 'morning_rush', 'evening_rush' (inclusive clock bounds) or 'not_rush'."""
+    return trips.withColumn("band", rush_band(time_col, morning, evening))
 
 
 def with_holidays(trips: DataFrame, calendar: DataFrame, time_col: str = "departure_time") -> DataFrame:
@@ -116,10 +121,10 @@ def extreme_segments(trips: DataFrame, lo: float = 250, hi: float = 300) -> Data
     )
 
 
-def duration_summary(trips: DataFrame) -> DataFrame:
+def duration_summary(trips: DataFrame, morning=MORNING_RUSH, evening=EVENING_RUSH) -> DataFrame:
     """Quartiles, Tukey fences and outlier counts per (segment, weekday, rush band)."""
     keys = [*SEG, "day_of_week", "band"]
-    banded = with_rush_band(trips)
+    banded = with_rush_band(trips, morning=morning, evening=evening)
     q = interpolated_quantiles(banded, keys, "travel_minutes", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumn("lower_fence", F.col("q1") - 1.5 * iqr).withColumn("upper_fence", F.col("q3") + 1.5 * iqr)

@@ -325,9 +325,10 @@ def train_test_split(spark: SparkSession, base_dir: str, last_train_date: str =
     return fe.time_split(t, last_train_date).select(*SEG, "departure_time", "travel_minutes", "split")
 
 
-def trip_rush_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+def trip_rush_bands(spark: SparkSession, base_dir: str, morning=fe.MORNING_RUSH, evening=fe.EVENING_RUSH) -> DataFrame:
     """Trip samples labelled with the rush band of their departure."""
-    return fe.with_rush_band(_p(spark, base_dir).trip_samples()).select(*SEG, "departure_time", "travel_minutes", "band")
+    t = _p(spark, base_dir).trip_samples()
+    return fe.with_rush_band(t, morning=morning, evening=evening).select(*SEG, "departure_time", "travel_minutes", "band")
 
 
 def trip_holiday_flags(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -383,9 +384,9 @@ def extreme_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return fe.extreme_segments(_p(spark, base_dir).trip_samples())
 
 
-def segment_duration_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def segment_duration_summary(spark: SparkSession, base_dir: str, morning=fe.MORNING_RUSH, evening=fe.EVENING_RUSH) -> DataFrame:
     """Quartiles, fences and outlier counts per segment, weekday and rush band."""
-    return fe.duration_summary(_p(spark, base_dir).trip_samples())
+    return fe.duration_summary(_p(spark, base_dir).trip_samples(), morning, evening)
 
 
 def approx_segment_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
