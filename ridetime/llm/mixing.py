@@ -54,11 +54,12 @@ def fly(chance: list[float], sizes: list[float], seed: str, land: bool) -> list[
 
     Three undecided documents at a time span one direction that changes neither
     total; a step along it, forwards or backwards so that expectations stay,
-    decides at least one. At most two stay undecided; to land, they take the
-    outcome that leaves the token total nearest to its plan.
+    decides at least one. At most two stay undecided. To land, the last eight
+    documents do not fly: all undecided ones together take the outcome that
+    leaves the token total nearest to its plan.
     """
     draw, chance, open_ = Random(seed), list(chance), []
-    for k in range(len(chance)):
+    for k in range(len(chance) - 8 * land):
         if not 1e-9 < chance[k] < 1 - 1e-9:
             chance[k] = float(round(chance[k]))
             continue
@@ -67,9 +68,11 @@ def fly(chance: list[float], sizes: list[float], seed: str, land: bool) -> list[
             a, b, c = (sizes[i] for i in open_)
             way = (b - c, c - a, a - b) if not a == b == c else (1.0, -1.0, 0.0)
             open_ = step(chance, open_, way, draw)
-    if land and open_:
-        outcomes = product((0.0, 1.0), repeat=len(open_))
-        for k, x in zip(open_, min(outcomes, key=lambda o: abs(sum((x - chance[k]) * sizes[k] for k, x in zip(open_, o))))):
+    if land:
+        open_ += range(max(0, len(chance) - 8), len(chance))
+        plan = sum(chance[k] * sizes[k] for k in open_)
+        chosen = min(product((0.0, 1.0), repeat=len(open_)), key=lambda o: abs(sum(x * sizes[k] for k, x in zip(open_, o)) - plan))
+        for k, x in zip(open_, chosen):
             chance[k] = x
     return chance
 
