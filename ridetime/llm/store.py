@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     Later steps then start from files that survive a lost executor, and work
     that feeds several steps is done once.
     """
-    path = shared_folder(df.sparkSession, purpose)
+    spark = df.sparkSession
+    path = shared_folder(spark, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now: it does so once the JVM has collected their owners."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
