@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridetime.schemas import WEEKDAYS
 
 # A feed time such as 2025-03-01T07:30:00+08:00 (local wall clock, UTC+8).
-FEED_TIME_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\+08:00$"
+FEED_TIME_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\d\+08:00\z"
 
 _DIGITS_FULL = "０１２３４５６７８９"
 _DIGITS_ASCII = "0123456789"

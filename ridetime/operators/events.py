@@ -68,6 +68,8 @@ def in_period(df: DataFrame, start: str | None = None, end: str | None = None, s
     if prefix is not None:
         cond = cond & F.col(text_col).startswith(prefix)
     if d is None:
+        if start is not None or end is not None or step_days is not None:
+            raise ValueError(f"no column {time_col!r} to compare with dates")
         return df.filter(cond)
     if start is not None:
         cond = cond & (d >= F.to_date(F.lit(start)))

@@ -150,3 +150,17 @@ def segment_medians(trips: DataFrame) -> DataFrame:
         "_lo": lambda n: F.floor((n - 1) / 2), "_hi": lambda n: F.ceil((n - 1) / 2),
     })
     return r.select(*SEG, ((F.col("_lo") + F.col("_hi")) / 2).alias("median_minutes"))
+
+
+def speed_profile(trips: DataFrame, distances: DataFrame, min_kmh: float = 10, max_kmh: float = 100) -> DataFrame:
+    """Median minutes and speed per segment and departure hour, and over all hours (null hour).
+
+    Speeds outside the bounds, or none at all, are implausible.
+    """
+    hours = trips.select(*SEG, "travel_minutes", F.explode(F.array(F.hour("departure_time"), F.lit(None).cast("int"))).alias("hour"))
+    medians = hours.groupBy(*SEG, "hour").agg(F.count("*").alias("n_trips"), F.median("travel_minutes").alias("median_minutes"))
+    kmh = F.try_divide(F.col("distance_m") / 1000, F.col("median_minutes") / 60)
+    wrong = F.coalesce((F.col("median_kmh") < min_kmh) | (F.col("median_kmh") > max_kmh), F.lit(True))
+    return medians.join(distances.select(*SEG, "distance_m"), SEG, "left").withColumn("median_kmh", kmh).select(
+        *SEG, "hour", "n_trips", "distance_m", "median_minutes", "median_kmh", wrong.alias("implausible")
+    )

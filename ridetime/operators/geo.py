@@ -29,7 +29,9 @@ from ridetime.schemas import EARTH_RADIUS_M
 
 # Cube sides in metres, finest first; a last level uses cubes wider than the sphere.
 LEVELS_M = (1_000.0, 16_000.0, 256_000.0)
-MAX_BROADCAST_STOPS = 2_000_000
+# Largest lookup sent whole to every executor; a candidate takes about 48 bytes and is in 27 cubes.
+MAX_BROADCAST_BYTES = 64_000_000
+CANDIDATE_BYTES = 48
 
 
 def _with_xyz(df: DataFrame, lat: str, lon: str) -> DataFrame:
@@ -83,36 +85,42 @@ def _resolve(pings_xyz: DataFrame, stops_xyz: DataFrame, sides: list[float], bro
     return df.withColumn("_hit", best.otherwise(F.lit(None)))
 
 
+def _located():
+    """True for rows with both coordinates; a NaN is as good as none."""
+    lat, lon = F.col("PositionLat"), F.col("PositionLon")
+    return F.coalesce(~F.isnan(lat) & ~F.isnan(lon), F.lit(False))
+
+
 def nearest_stop(pings: DataFrame, catalogue: DataFrame, levels_m=LEVELS_M) -> DataFrame:
     """Every ping with its exact nearest catalogued stop (name, uid, metres to 2 decimals).
 
-    The finest cubes resolve almost every ping in one map-side pass; each
-    coarser level then runs only on the pings still unresolved (checkpointed
-    in between), so the large candidate arrays of coarse cubes are joined to
-    few rows. The last level's cubes are wider than the sphere, so every ping
-    with coordinates is resolved exactly. Pings without both coordinates keep
-    nulls. Repeated pings are kept.
+    The finest cubes resolve almost every ping in one map-side pass; only the
+    pings still unresolved are written (checkpointed) and go on to coarser
+    cubes. The last level's cubes are wider than the sphere, so every ping with
+    coordinates is resolved exactly. Pings without both coordinates (null or
+    NaN) keep nulls. Repeated pings are kept. Candidates and names are broadcast
+    below ``MAX_BROADCAST_BYTES``, else joined by a shuffle.
     """
     stops = catalogue.filter("has_coords").select("stop_id", "lat", "lon")
     n_stops = stops.count()
-    broadcast = n_stops <= MAX_BROADCAST_STOPS
+    broadcast = 27 * CANDIDATE_BYTES * n_stops <= MAX_BROADCAST_BYTES
     stops_xyz = _with_xyz(stops, "lat", "lon").select("stop_id", "_x", "_y", "_z")
-    has = F.col("PositionLat").isNotNull() & F.col("PositionLon").isNotNull()
-    todo = _with_xyz(pings, "PositionLat", "PositionLon").withColumn("_has", has)
-    if n_stops == 0:
-        todo = todo.withColumn("_has", F.lit(False))
+    todo = _with_xyz(pings, "PositionLat", "PositionLon").withColumn("_has", _located() & F.lit(n_stops > 0))
     # Cubes of side 2.0 contain the whole unit sphere within any 27-neighbourhood.
     sides = [m / EARTH_RADIUS_M for m in levels_m] + [2.0]
     done = None
     for side in sides:
         step = _resolve(todo, stops_xyz, [side], broadcast)
-        step = step.drop(*[c for c in step.columns if c.startswith("_c")]).checkpoint()
+        step = step.drop(*[c for c in step.columns if c.startswith("_c")])
         open_ = F.col("_has") & F.col("_hit").isNull()
         settled = step.filter(~open_)
         done = settled if done is None else done.unionByName(settled)
-        todo = step.filter(open_).drop("_hit")
-        if todo.limit(1).count() == 0:
+        left = step.filter(open_).checkpoint()
+        if left.limit(1).count() == 0:
             break
+        todo = left.drop("_hit")
+    else:
+        done = done.unionByName(left)
     names = catalogue.select(F.col("stop_id").alias("_sid"), F.col("name_zh").alias("nearest_stop_name"), F.col("stop_uid").alias("nearest_stop_uid"))
     # One row per stop: bounded by the stop count checked above.
     names = F.broadcast(names) if broadcast else names
@@ -135,10 +143,10 @@ def nearest_route_stop(pings: DataFrame, route_stops_dedup: DataFrame) -> DataFr
     """Every ping with the nearest stop on its own sub-route (ties to the lowest StopUID); nulls when none.
 
     The per-route candidate arrays are broadcast when the route-stop catalogue
-    is under ``MAX_BROADCAST_STOPS`` rows, else joined by a shuffle on the route.
+    takes under ``MAX_BROADCAST_BYTES``, else joined by a shuffle on the route.
     """
     cands = route_candidates(route_stops_dedup)
-    if route_stops_dedup.count() <= MAX_BROADCAST_STOPS:
+    if 2 * CANDIDATE_BYTES * route_stops_dedup.count() <= MAX_BROADCAST_BYTES:
         cands = F.broadcast(cands)
     p = _with_xyz(pings, "PositionLat", "PositionLon")
     p = p.join(cands, F.col("SubRouteID") == F.col("_route"), "left")
@@ -151,8 +159,7 @@ def nearest_route_stop(pings: DataFrame, route_stops_dedup: DataFrame) -> DataFr
             ),
         )
     )
-    has = F.col("PositionLat").isNotNull() & F.col("PositionLon").isNotNull()
-    p = p.withColumn("_b", F.when(has, best))
+    p = p.withColumn("_b", F.when(_located(), best))
     return p.withColumn("nearest_stop_name", F.col("_b.name")).withColumn("nearest_stop_uid", F.col("_b.uid")).withColumn(
         "distance_m", F.round(chord_to_arc_m(F.col("_b.chord")), 2)
     ).drop("_x", "_y", "_z", "_route", "_cands", "_b")

@@ -21,7 +21,7 @@ import json
 import math
 import random
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -308,3 +308,23 @@ def fit_feature_set(train: DataFrame, feature_set: str, params: GBTParams = GBTP
 def fit_segment_model(train_one_segment: DataFrame, params: GBTParams = SEGMENT_PRESET) -> PipelineModel:
     """The single-segment preset (minute of day, weekday): one stop pair's own boosted model."""
     return fit_feature_set(train_one_segment, "single_segment", params)
+
+
+def single_pair_model(trips: DataFrame, last_train_date: str, n_trees: int, model_dir: str) -> DataFrame:
+    """Fit one stop pair's model on its training trips, save it to ``model_dir`` and predict the later trips.
+
+    ``trips`` has plate, departure_time and label (minutes). ``baseline`` is the
+    training mean; with under 40 training trips it is the prediction too, as no
+    leaf could have 20. No training trips: no rows.
+    """
+    clock = F.hour("departure_time") * 60 + F.minute("departure_time")
+    rows = trips.withColumns({"minutes_from_midnight": clock, "weekday": F.weekday("departure_time")})
+    early = F.to_date("departure_time") <= F.lit(last_train_date).cast("date")
+    train, test = rows.filter(early), rows.filter(~early)
+    known = train.agg(F.count("*").alias("n"), F.avg("label").alias("mean")).first()
+    test = test.filter(F.lit(known.n > 0)).withColumn("baseline", F.lit(known["mean"]).cast("double"))
+    if known.n < 2 * SEGMENT_PRESET.min_instances_per_node:
+        return test.select("plate", "departure_time", "label", "baseline", F.col("baseline").alias("predicted"))
+    model = fit_segment_model(train.checkpoint(), replace(SEGMENT_PRESET, max_iter=n_trees))
+    model.write().overwrite().save(model_dir)
+    return model.transform(feature_frame(test, "single_segment")).select("plate", "departure_time", "label", "baseline", "predicted")

@@ -68,6 +68,23 @@ def stop_traffic(clean: DataFrame) -> DataFrame:
     )
 
 
+def stop_name_traffic(clean: DataFrame) -> DataFrame:
+    """Per (route, stop name): distinct arrival and departure times, and the larger count.
+
+    A null route or name forms a group of its own; other event kinds count for neither.
+    """
+
+    def times(kind: str) -> Column:
+        return F.count_distinct(F.when(F.col("event") == kind, F.col("time")))
+
+    return (
+        clean.filter(F.col("event").isin(ARRIVAL, DEPARTURE))
+        .groupBy("route", "stop")
+        .agg(times(ARRIVAL).alias("arrivals"), times(DEPARTURE).alias("departures"))
+        .withColumn("trips_recorded", F.greatest("arrivals", "departures"))
+    )
+
+
 def rank_stops(traffic: DataFrame, top_half: bool = False) -> DataFrame:
     """Stops ranked per route by traffic (ties to the lower stop id); optionally the busier half of long routes."""
     w = Window.partitionBy("route").orderBy(F.col("trips_recorded").desc(), F.col("stop_id").asc())

@@ -183,3 +183,47 @@ def daily_imbalance(clean: DataFrame, segs: DataFrame) -> DataFrame:
         .agg(F.count_if(F.col("d") == 1).alias("departures"), F.count_if(F.col("d") == 0).alias("arrivals"))
         .filter(F.col("departures") < F.col("arrivals"))
     )
+
+
+def record_completeness(matches: DataFrame, arrivals: DataFrame, tolerances: DataFrame) -> DataFrame:
+    """Departures, arrivals and matched departures per segment and month (its first day).
+
+    A departure counts in its own month, even if its arrival falls in the next.
+    """
+    within = F.coalesce(F.col("gap_s") <= F.col("tolerance_h") * HOUR_S, F.lit(False))
+    left = matches.join(tolerances.select(*SEG, "tolerance_h"), SEG).select(
+        *SEG, F.trunc("departure_time", "month").alias("month"), F.lit(1).alias("d"), F.lit(0).alias("a"), within.cast("int").alias("m")
+    )
+    right = arrivals.select(*SEG, F.trunc("arrival_time", "month").alias("month"), F.lit(0).alias("d"), F.lit(1).alias("a"), F.lit(0).alias("m"))
+    counts = left.unionByName(right).groupBy(*SEG, "month").agg(
+        F.sum("d").alias("departures"), F.sum("a").alias("arrivals"), F.sum("m").alias("matched")
+    )
+    return counts.withColumn("matched_share", F.try_divide("matched", "departures"))
+
+
+def diagnose_segments(clean: DataFrame, segs: DataFrame, tolerances: DataFrame, matches: DataFrame, sequences: DataFrame) -> DataFrame:
+    """Per segment, what its departures and arrivals have in common and how many trips run either way within an hour."""
+    dep = matches.select(*SEG, "plate", F.to_date("departure_time").alias("day"), F.lit(True).alias("d"), F.lit(False).alias("a"))
+    arr = segment_arrivals(clean, segs).select(*SEG, "plate", F.to_date("arrival_time").alias("day"), F.lit(False).alias("d"), F.lit(True).alias("a"))
+    both = dep.unionByName(arr)
+
+    def seen(by: str) -> DataFrame:
+        return both.filter(F.col(by).isNotNull()).groupBy(*SEG, by).agg(F.max("d").alias("d"), F.max("a").alias("a")).groupBy(*SEG).agg(
+            F.count_if("d").alias("departure_days"), F.count_if("a").alias("arrival_days"), F.count_if(F.col("d") & F.col("a")).alias("shared")
+        )
+
+    days = seen("day").withColumnRenamed("shared", "shared_days")
+    plates = seen("plate").select(*SEG, F.col("shared").alias("shared_plates"))
+    forward = matches.groupBy(*SEG).agg(F.count_if(F.col("gap_s") <= HOUR_S).alias("forward_1h"))
+    turned = segs.select("route", F.col("dest_id").alias("depart_id"), F.col("depart_id").alias("dest_id"))
+    back = departure_matches(clean, turned, HOUR_S).groupBy(
+        "route", F.col("dest_id").alias("depart_id"), F.col("depart_id").alias("dest_id")
+    ).agg(F.count_if(F.col("gap_s") <= HOUR_S).alias("reverse_1h"))
+    out = tolerances.select(*SEG, "tolerance_h", "n_rows")
+    for part in (days, plates, forward, back):
+        out = out.join(part, SEG, "left")
+    for end in ("depart_id", "dest_id"):
+        out = out.join(sequences.select("route", F.col("stop_id").alias(end), F.col("n_conflicting_rows").alias(f"_{end}")), ["route", end], "left")
+    counts = ["departure_days", "arrival_days", "shared_days", "shared_plates", "forward_1h", "reverse_1h"]
+    conflicts = F.coalesce("_depart_id", F.lit(0)) + F.coalesce("_dest_id", F.lit(0))
+    return out.select(*SEG, "tolerance_h", "n_rows", *(F.coalesce(c, F.lit(0)).alias(c) for c in counts), conflicts.cast("long").alias("sequence_conflicts"))

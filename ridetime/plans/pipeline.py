@@ -11,11 +11,12 @@ Each stage writes a Parquet table under a work folder inside the cluster's
   measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and fall
   back to a shuffle join otherwise.
 
-The work folder is keyed by the source folder, the source files' sizes and
-modification times, the pipeline parameters and the library code, so a
-changed input or changed code never reuses stale tables. Setting the session
-option ``ridetime.run_tag`` gives a run its own set of stage tables (to time
-a cold run or to rebuild everything).
+Stages over the same source tables share a folder, keyed by those tables'
+files (sizes and modification times), the pipeline parameters and
+``STAGE_VERSION``: a new ping file leaves the ingest as it is, and a changed
+input never meets stale tables. Raise the version when a stage's contents
+change. The session option ``ridetime.run_tag`` gives a run its own set of
+stage tables (to time a cold run or to rebuild everything).
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridetime.operators import events as ev
 from ridetime.operators import network as net
@@ -36,10 +38,16 @@ from ridetime.sources import catalogue as cat
 from ridetime.sources import feed
 from ridetime.sources.tables import checkpoint_root, is_complete, listing_signature, read_table, write_table
 
-SOURCE_TABLES = [
-    "stop_events", "feed_files", "gps_pings", "journey_requests", "bus_stops", "route_stops",
-    "route_feed", "holiday_calendar", "network_overrides",
-]
+STAGE_VERSION = 2
+ROWS_PER_FILE = 2_000_000
+
+FEED = ("stop_events", "feed_files")
+NETWORK = (*FEED, "bus_stops", "network_overrides")
+REQUESTS = (*NETWORK, "journey_requests")
+#: Source tables of the stages that do not read all of ``NETWORK``, or read more.
+STAGE_SOURCES = dict.fromkeys(
+    ["file_audit", "rejected_files", "accepted_events", "clean_events", "cleaning_counts", "route_vocabulary", "stop_traffic", "stop_sequences"], FEED
+) | dict.fromkeys(["validated_requests", "rejected_requests", "baseline_journey_legs", "predicted_journey_legs", "predicted_journeys"], REQUESTS)
 
 
 @dataclass(frozen=True)
@@ -51,21 +59,6 @@ class Params:
     max_tolerance_h: int = MAX_TOLERANCE_H
 
 
-def _code_fingerprint() -> str:
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    h = hashlib.sha256()
-    for d, _, files in sorted(os.walk(root)):
-        for f in sorted(files):
-            if f.endswith(".py"):
-                with open(os.path.join(d, f), "rb") as fh:
-                    h.update(f.encode())
-                    h.update(fh.read())
-    return h.hexdigest()[:16]
-
-
-_CODE = _code_fingerprint()
-
-
 class Pipeline:
     """Stage tables of one source folder. Methods return DataFrames over written tables."""
 
@@ -73,20 +66,26 @@ class Pipeline:
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.params = params or Params()
-        self.work_dir = work_dir or self._default_work_dir()
+        self.work_dir = work_dir
+        self._folders: dict[tuple[str, ...], str] = {}
         self._memo: dict[str, DataFrame] = {}
 
     # -- infrastructure -------------------------------------------------
-    def _default_work_dir(self) -> str:
+    def _folder(self, sources: tuple[str, ...]) -> str:
+        if self.work_dir:
+            return self.work_dir
+        if sources in self._folders:
+            return self._folders[sources]
         sig = {
             "source": os.path.abspath(self.source_dir) if "://" not in self.source_dir else self.source_dir,
-            "files": {t: listing_signature(self.spark, f"{self.source_dir}/{t}.parquet") for t in SOURCE_TABLES},
+            "files": {t: listing_signature(self.spark, f"{self.source_dir}/{t}.parquet") for t in sources},
             "params": asdict(self.params),
-            "code": _CODE,
+            "version": STAGE_VERSION,
             "run_tag": self.spark.conf.get("ridetime.run_tag", ""),
         }
         key = hashlib.sha256(json.dumps(sig, sort_keys=True, default=str).encode()).hexdigest()[:20]
-        return f"{checkpoint_root(self.spark)}/ridetime-stages/{key}"
+        self._folders[sources] = f"{checkpoint_root(self.spark)}/ridetime-stages/{key}"
+        return self._folders[sources]
 
     def source(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
@@ -95,7 +94,7 @@ class Pipeline:
         """Read stage ``name``, building and writing it first unless a completed table exists."""
         if name in self._memo:
             return self._memo[name]
-        path = f"{self.work_dir}/{name}"
+        path = self.stage_path(name)
         if not is_complete(self.spark, path):
             write_table(build(), path, partition_by)
         df = self.spark.read.parquet(path)
@@ -103,7 +102,7 @@ class Pipeline:
         return df
 
     def stage_path(self, name: str) -> str:
-        return f"{self.work_dir}/{name}"
+        return f"{self._folder(STAGE_SOURCES.get(name, NETWORK))}/{name}"
 
     # -- ingest ---------------------------------------------------------
     def file_audit(self) -> DataFrame:
@@ -113,29 +112,24 @@ class Pipeline:
         return self.stage("rejected_files", lambda: feed.rejection_report(self.file_audit()))
 
     def accepted_events(self) -> DataFrame:
-        """Typed rows of accepted files, stored partitioned by file date."""
+        """Typed rows of accepted files, stored partitioned by file date.
+
+        Each date is written as one file for every ``ROWS_PER_FILE`` rows of the largest landed file.
+        """
         self.rejected_files()
-        df = self.stage(
-            "accepted_events",
-            lambda: feed.accepted_events(self.source("stop_events"), self.file_audit(), self.source("feed_files")),
-            partition_by=["file_date"],
-        )
-        return feed.feed_columns_only(df)
 
-    def accepted_view(self) -> DataFrame:
-        """Accepted rows straight from the landed rows and the per-file audit.
+        def build() -> DataFrame:
+            rows = feed.accepted_events(self.source("stop_events"), self.file_audit(), self.source("feed_files"))
+            most = self.file_audit().agg(F.max("rows")).first()[0] or 0
+            return rows.repartition("file_date", F.pmod(F.col("line_no"), F.lit(most // ROWS_PER_FILE + 1)))
 
-        The same rows as the stored table; later stages read this view so a
-        scan prunes to the columns it needs without listing the date
-        partitions of the stored table again.
-        """
-        return feed.feed_columns_only(feed.accepted_events(self.source("stop_events"), self.file_audit()))
+        return feed.feed_columns_only(self.stage("accepted_events", build, partition_by=["file_date"]))
 
     def clean_events(self) -> DataFrame:
-        return self.stage("clean_events", lambda: ev.clean_events(self.accepted_view()))
+        return self.stage("clean_events", lambda: ev.clean_events(self.accepted_events()))
 
     def cleaning_counts(self) -> DataFrame:
-        return self.stage("cleaning_counts", lambda: ev.cleaning_counts(self.accepted_view()))
+        return self.stage("cleaning_counts", lambda: ev.cleaning_counts(self.accepted_events()))
 
     # -- network --------------------------------------------------------
     def stop_catalogue(self) -> DataFrame:
@@ -143,7 +137,7 @@ class Pipeline:
         return cat.stop_catalogue(self.source("bus_stops"))
 
     def route_vocabulary(self) -> DataFrame:
-        return self.stage("route_vocabulary", lambda: net.route_vocabulary(self.accepted_view()))
+        return self.stage("route_vocabulary", lambda: net.route_vocabulary(self.accepted_events()))
 
     def supported_routes(self) -> DataFrame:
         """Vocabulary routes not excluded by hand (written as the supported route list)."""
@@ -202,7 +196,7 @@ class Pipeline:
         )
 
     def model_dir(self) -> str:
-        return f"{self.work_dir}/network_model"
+        return self.stage_path("network_model")
 
     def network_model(self, params=None):
         """The fitted network model, trained once and saved with its vocabulary and means."""

@@ -7,6 +7,8 @@ tables are shared by all queries over the same inputs.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,7 +90,7 @@ def weekly_sample_days(spark: SparkSession, base_dir: str, start: str = "2025-03
 
 def line_of_subroute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each sub-route id split into line, base line, variant and direction digit."""
-    return ev.line_of_subroute(_p(spark, base_dir).accepted_view())
+    return ev.line_of_subroute(_p(spark, base_dir).accepted_events())
 
 
 def sample_stop_events(spark: SparkSession, base_dir: str, n: int = 20, seed: int = 7) -> DataFrame:
@@ -100,7 +102,7 @@ def sample_stop_events(spark: SparkSession, base_dir: str, n: int = 20, seed: in
 def route_discrepancies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sub-routes present only in the route catalogue or only in the accepted feed."""
     p = _p(spark, base_dir)
-    return net.route_discrepancies(p.source("route_stops"), p.accepted_view())
+    return net.route_discrepancies(p.source("route_stops"), p.accepted_events())
 
 
 # ---------------------------------------------------------------- catalogues and feeds
@@ -282,7 +284,7 @@ def named_stop_travel_times(spark: SparkSession, base_dir: str, origin: str | No
     """Travel times between two named stops. Without names, the busiest segment's stop names are used."""
     p = _p(spark, base_dir)
     if origin is None or destination is None or direction is None:
-        origin, destination, direction = _busiest_named_pair(p)
+        origin, destination, direction = _busiest_named_pair(p) or ("", "", "")
     return tr.named_stop_travel_times(p.clean_events(), origin, destination, direction, int(window_h * 3600), routes)
 
 
@@ -291,17 +293,17 @@ def same_day_travel_times(spark: SparkSession, base_dir: str, origin: str | None
     """Named-stop travel times where the arrival must fall on the departure's date (trips over midnight are lost)."""
     p = _p(spark, base_dir)
     if origin is None or destination is None or direction is None:
-        origin, destination, direction = _busiest_named_pair(p)
+        origin, destination, direction = _busiest_named_pair(p) or ("", "", "")
     return tr.named_stop_travel_times(p.clean_events(), origin, destination, direction, int(window_h * 3600), routes, same_day=True)
 
 
-def _busiest_named_pair(p: Pipeline) -> tuple[str, str, str]:
-    """Stop names and direction of the segment with most trip samples (the default example pair).
+def _busiest_named_pair(p: Pipeline, which: str = "true") -> tuple[str, str, str] | None:
+    """Stop names and direction of the segment with most trip samples (the default example pair); None without trips.
 
     Names come from the clean events at each stop (any event kind), the most
     frequent (name, direction) first; every tie is broken by value.
     """
-    top = p.trip_samples().groupBy(*SEG).count().orderBy(F.col("count").desc(), *SEG).limit(1)
+    top = p.trip_samples().filter(which).groupBy(*SEG).count().orderBy(F.col("count").desc(), *SEG).limit(1)
     names = p.clean_events().groupBy("route", "stop_id", "stop", "direction").count()
     a = names.select("route", F.col("stop_id").alias("depart_id"), F.col("stop").alias("o"), "direction", F.col("count").alias("n1"))
     b = names.select("route", F.col("stop_id").alias("dest_id"), F.col("stop").alias("d"), F.col("count").alias("n2"))
@@ -309,7 +311,7 @@ def _busiest_named_pair(p: Pipeline) -> tuple[str, str, str]:
         top.join(a, ["route", "depart_id"]).join(b, ["route", "dest_id"])
         .orderBy(F.col("n1").desc(), F.col("n2").desc(), "o", "d", "direction").first()
     )
-    return row["o"], row["d"], row["direction"]
+    return (row["o"], row["d"], row["direction"]) if row else None
 
 
 def plausible_trips(spark: SparkSession, base_dir: str, lo: float = 20, hi: float = 120) -> DataFrame:
@@ -359,7 +361,7 @@ def encoded_trip_samples(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_training_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs every stage from landed files to encoded features, writing each table; resumable."""
     p = _p(spark, base_dir)
-    p.rejected_files()
+    p.accepted_events()
     p.cleaning_counts()
     p.supported_routes()
     p.selected_stops()
@@ -480,7 +482,7 @@ def departure_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select(*SEG, F.col("weekday").cast("int").alias("weekday"), F.col("minute_of_day").cast("int").alias("minute_of_day"), "predicted")
 
 
-def tune_network_model(spark: SparkSession, base_dir: str, n_trials: int = 4, max_iter: int = 10, parallelism: int = 2) -> DataFrame:
+def tune_network_model(spark: SparkSession, base_dir: str, n_trials: int = 4, max_iter: int = 60, parallelism: int = 2) -> DataFrame:
     """Seeded search fitted on training rows to 2025-11-30 and validated on December 2025;
     the chosen front trial is refitted on all training rows and saved."""
     from ridetime.operators.models import fit_network_model, pareto_choice, params_from_json, run_trials, sample_space
@@ -590,7 +592,7 @@ def vehicle_trace(spark: SparkSession, base_dir: str, route: str | None = None,
             .groupBy("SubRouteID", "Direction", "PlateNumb").count()
             .orderBy(F.col("count").desc(), "SubRouteID", "Direction", "PlateNumb").first()
         )
-        route, direction, plate = top["SubRouteID"], top["Direction"], top["PlateNumb"]
+        route, direction, plate = (top["SubRouteID"], top["Direction"], top["PlateNumb"]) if top else ("", "", "")
     return geo.vehicle_trace(pings, cat.dedup_route_stops(p.source("route_stops")), route, direction, plate, duty_status, max_m)
 
 
@@ -617,13 +619,52 @@ def merge_new_trip_samples(spark: SparkSession, base_dir: str, cutoff: str = "20
                          p.params.max_tolerance_h)
 
 
-def train_segment_model(spark: SparkSession, base_dir: str, n_trees: int = 500, learning_rate: float = 0.05,
-                        max_leaves: int = 31, min_rows: int = 20) -> DataFrame:
-    """Each segment's own boosted model (minute of day, weekday) scored on its test trips."""
-    from ridetime.operators.segment_models import segment_model_predictions
+def stop_pair_model(spark: SparkSession, base_dir: str, origin: str | None = None, destination: str | None = None,
+                    direction: str | None = None, n_trees: int = 500) -> DataFrame:
+    """A travel-time model of one pair of stops beside the mean of its training trips, per test trip.
+
+    Without a pair, the segment with most training trips is taken. The fitted
+    model and its scorecard against the mean are written as tables. With under
+    40 training trips no tree can split, so the mean itself is the prediction.
+    """
+    from ridetime.operators.models import single_pair_model
 
     p = _p(spark, base_dir)
-    return p.stage(
-        f"segment_model_predictions_{n_trees}_{learning_rate}_{max_leaves}_{min_rows}",
-        lambda: segment_model_predictions(p.trip_samples(), n_trees, learning_rate, max_leaves, min_rows),
-    )
+    if None in (origin, destination, direction):
+        pair = _busiest_named_pair(p, "split = 'train'")
+        if pair is None:
+            return spark.createDataFrame([], "plate string, departure_time timestamp_ntz, label double, baseline double, predicted double")
+        origin, destination, direction = pair
+    trips = tr.named_stop_travel_times(p.clean_events(), origin, destination, direction, 7200).select(
+        "plate", "departure_time", F.col("duration_min").cast("double").alias("label"))
+    key = hashlib.sha256(repr((origin, destination, direction, n_trees)).encode()).hexdigest()[:12]
+    model_dir = p.stage_path(f"stop_pair_model_{key}")
+    scored = p.stage(f"stop_pair_predictions_{key}", lambda: single_pair_model(trips, p.params.last_train_date, n_trees, model_dir))
+    p.stage(f"stop_pair_scorecard_{key}", lambda: me.pair_scorecard(scored))
+    return scored
+
+
+# ---------------------------------------------------------------- feed quality
+
+
+def stop_name_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recorded visits per sub-route and stop name, by distinct times, so a repeated report counts once."""
+    return net.stop_name_traffic(_p(spark, base_dir).clean_events())
+
+
+def segment_record_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per segment and month, the share of departures whose vehicle is seen arriving within the segment's window."""
+    p = _p(spark, base_dir)
+    arrivals = tr.segment_arrivals(p.clean_events(), p.segments())
+    return tr.record_completeness(p.departure_matches(), arrivals, p.tolerances())
+
+
+def diagnose_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why segments find few trips: days and vehicles in common, and trips against the direction."""
+    p = _p(spark, base_dir)
+    return tr.diagnose_segments(p.clean_events(), p.segments(), p.tolerances(), p.departure_matches(), p.stop_sequences())
+
+
+def stop_pair_speed_profile(spark: SparkSession, base_dir: str, min_kmh: float = 10, max_kmh: float = 100) -> DataFrame:
+    """Median speed per segment and departure hour (null: all hours), flagging implausible ones."""
+    return fe.speed_profile(_p(spark, base_dir).trip_samples(), segment_distances(spark, base_dir), min_kmh, max_kmh)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ridetime.schemas import BOM, FEED_COLUMNS, FEED_HEADER, FEED_SCHEMA, INT_COLUMNS
 
 # Text that the fixed schema accepts for a 32-bit integer column.
-INT_TEXT_REGEX = r"^[+-]?[0-9]+$"
+INT_TEXT_REGEX = r"^[+-]?[0-9]+\z"
 
 
 def _bad_int(c: str) -> Column:

@@ -40,22 +40,17 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def listing_signature(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """(name, length, modification time) of the files directly under ``path``."""
+    """(path, length, modification time) of every file under ``path``, at any depth."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
-    out = []
-    for st in fs.listStatus(p):
-        out.append((st.getPath().getName(), int(st.getLen()), int(st.getModificationTime())))
+    out, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        out.append((st.getPath().toUri().getPath(), int(st.getLen()), int(st.getModificationTime())))
     return sorted(out)
 
 
-def read_text_file(spark: SparkSession, path: str) -> str:
-    """Whole content of one small text file (for header checks of exports)."""
-    rows = spark.read.text(path, wholetext=True).collect()
-    return rows[0][0] if rows else ""
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

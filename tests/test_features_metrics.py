@@ -49,7 +49,7 @@ def test_p90_uses_rounded_zero_based_index(spark):
 
 def test_r2_conventions(spark):
     df = spark.createDataFrame([(1, 0.0, 0.0), (1, 3.0, 0.0), (2, 0.0, 0.0), (2, 1.0, 0.0), (4, 2.0, 1.0)], "n long, sse double, v double")
-    got = [r[0] for r in df.select(r2_from_sums(F.col("n"), F.col("sse"), F.col("v"))).collect()]
+    got = [r[0] for r in df.select(r2_from_sums(F.col("n"), F.col("sse"), F.col("v"), F.col("v") < 1e-12)).collect()]
     assert got == [None, None, 1.0, 0.0, 0.5]
 
 
