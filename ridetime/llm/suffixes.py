@@ -240,7 +240,8 @@ def without_repeats(docs: DataFrame, part_bytes: int = 3_000_000) -> DataFrame:
             out.append((len(data), len(data) - len(kept), len(a), kept))
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
         made = [pa.array(x, k) for x, k in zip(zip(*out) if out else [()] * 4, kinds)]
-        return pa.table([own["doc_id"], *made, own["other"]], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "other"])
+        other = own["other"].cast(pa.struct([field.with_nullable(True) for field in own["other"].type]))
+        return pa.table([own["doc_id"], *made, other], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "other"])
 
     gone = spans.where("known").select("part", "data").union(late).groupBy("part")
     kind = dict(rows.dtypes)
