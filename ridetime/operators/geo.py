@@ -88,7 +88,7 @@ def _resolve(pings_xyz: DataFrame, stops_xyz: DataFrame, sides: list[float], bro
 def _located():
     """True for rows with both coordinates; a NaN is as good as none."""
     lat, lon = F.col("PositionLat"), F.col("PositionLon")
-    return F.coalesce(~F.isnan(lat) & ~F.isnan(lon), F.lit(False))
+    return lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
 
 
 def nearest_stop(pings: DataFrame, catalogue: DataFrame, levels_m=LEVELS_M) -> DataFrame:
