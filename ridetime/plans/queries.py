@@ -12,6 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridetime.operators import dwell
 from ridetime.operators import events as ev
 from ridetime.operators import features as fe
 from ridetime.operators import geo
@@ -554,6 +555,16 @@ def predict_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
     return p.stage("predicted_journeys", lambda: journeys)
 
 
+def journey_eta_backtest(spark: SparkSession, base_dir: str, start: str = "2026-01-01") -> DataFrame:
+    """Chained arrival estimates against the journeys that vehicles made from ``start`` on, per pair of stops."""
+    p = _p(spark, base_dir)
+    made = p.stage(f"actual_journeys_{start}", lambda: jr.actual_journeys(p.clean_events(), p.selected_stops(), start))
+    train = p.trip_samples().filter("split = 'train'")
+    card = jr.backtest(made, p.segments(), p.segment_means(), train, p.network_model().score_segments)
+    return card.select("route", "origin_id", "destination_id", "n_legs", "n_journeys", "mean_actual",
+                       "baseline_bias", "baseline_mae", "model_bias", "model_mae")
+
+
 def export_serving_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the serving lookups as JSON (one object per route) and returns them as read back."""
     p = _p(spark, base_dir)
@@ -596,6 +607,12 @@ def vehicle_trace(spark: SparkSession, base_dir: str, route: str | None = None,
     return geo.vehicle_trace(pings, cat.dedup_route_stops(p.source("route_stops")), route, direction, plate, duty_status, max_m)
 
 
+def ping_dwell_times(spark: SparkSession, base_dir: str, radius_m: float = 100, max_gap: int = 300) -> DataFrame:
+    """Time each vehicle spends near each stop of its sub-route, one row per visit."""
+    p = _p(spark, base_dir)
+    return dwell.dwell_times(p.source("track_pings"), p.source("route_stops"), radius_m, max_gap)
+
+
 # ---------------------------------------------------------------- incremental trips
 
 

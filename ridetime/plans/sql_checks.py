@@ -652,3 +652,34 @@ FROM p JOIN best b ON b.pid = p.pid WHERE b.d < 100
 """
 BY_QUERY["audit_feed_headers"] = AUDIT_FEED_HEADERS_SQL
 BY_QUERY["vehicle_trace"] = VEHICLE_TRACE_SQL
+
+PING_DWELL_TIMES_SQL = f"""
+WITH stops AS (
+  SELECT SubRouteID, StopNameZh_tw, StopUID, PositionLat, PositionLon FROM (
+    SELECT *, row_number() OVER (PARTITION BY SubRouteID, StopNameZh_tw ORDER BY StopSequence, StopUID, StopID, PositionLat, PositionLon) AS rn
+    FROM route_stops WHERE NOT isnan(PositionLat) AND NOT isnan(PositionLon)) WHERE rn = 1
+),
+pings AS (
+  SELECT *, row_number() OVER w AS n, epoch(time) - epoch(lag(time) OVER w) AS gap FROM (
+    SELECT PlateNumb, SubRouteID, ping_time AS time, min((PositionLat, PositionLon)) AS at
+    FROM ({PARSE_GPS_PINGS_SQL.replace("FROM gps_pings", "FROM (SELECT *, NULL AS OperatorID, NULL AS RouteID, NULL AS DutyStatus, NULL AS BusStatus, NULL AS Azimuth FROM track_pings)")})
+    WHERE ping_time IS NOT NULL AND NOT isnan(PositionLat) AND NOT isnan(PositionLon)
+    GROUP BY ALL)
+  WINDOW w AS (PARTITION BY PlateNumb, SubRouteID ORDER BY time)
+),
+near AS (
+  SELECT p.*, s.StopUID, s.StopNameZh_tw FROM pings p JOIN stops s ON s.SubRouteID = p.SubRouteID
+  WHERE {_hav("p.at[1]", "p.at[2]", "s.PositionLat", "s.PositionLon")} < 100
+),
+begun AS (
+  SELECT *, CASE WHEN n = lag(n) OVER w + 1 AND gap <= 300 THEN 0 ELSE 1 END AS begins FROM near
+  WINDOW w AS (PARTITION BY PlateNumb, SubRouteID, StopUID, StopNameZh_tw ORDER BY n)
+),
+visits AS (
+  SELECT *, sum(begins) OVER (PARTITION BY PlateNumb, SubRouteID, StopUID, StopNameZh_tw ORDER BY n) AS visit FROM begun
+)
+SELECT PlateNumb, SubRouteID, StopUID, StopNameZh_tw, min(time) AS arrived_at, max(time) AS left_at, count(*) AS n_pings,
+       CAST(epoch(max(time)) - epoch(min(time)) AS BIGINT) AS dwell_seconds
+FROM visits GROUP BY PlateNumb, SubRouteID, StopUID, StopNameZh_tw, visit
+"""
+BY_QUERY["ping_dwell_times"] = PING_DWELL_TIMES_SQL

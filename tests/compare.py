@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = [
-    "stop_events", "feed_files", "gps_pings", "journey_requests", "bus_stops", "route_stops",
+    "stop_events", "feed_files", "gps_pings", "track_pings", "journey_requests", "bus_stops", "route_stops",
     "route_feed", "holiday_calendar", "network_overrides",
 ]
 

@@ -18,7 +18,7 @@ def test_query_matches_sql(spark, small_dir, name):
 
 ODD_CHECKS = ["clean_stop_events", "stop_sequences", "select_route_stops", "ideal_tolerances", "segment_trip_samples",
               "baseline_scorecard", "validate_requests", "nearest_stop_to_pings", "nearest_route_stop_to_pings",
-              "stop_catalogue", "dedup_route_stops", "apply_stop_removals"]
+              "stop_catalogue", "dedup_route_stops", "apply_stop_removals", "ping_dwell_times"]
 
 
 @pytest.mark.parametrize("name", ODD_CHECKS)
