@@ -36,7 +36,8 @@ from ridetime.operators import trips as tr
 from ridetime.schemas import LAST_TRAIN_DATE, MAX_TOLERANCE_H, MIN_STOP_SPACING_M
 from ridetime.sources import catalogue as cat
 from ridetime.sources import feed
-from ridetime.sources.tables import checkpoint_root, is_complete, listing_signature, read_table, write_table
+from ridetime.sources.landed import landed_manifest, read_events_csv
+from ridetime.sources.tables import checkpoint_root, is_complete, listing_signature, path_exists, read_table, write_table
 
 STAGE_VERSION = 2
 ROWS_PER_FILE = 2_000_000
@@ -76,9 +77,10 @@ class Pipeline:
             return self.work_dir
         if sources in self._folders:
             return self._folders[sources]
+        folders = [f"{t}.parquet" for t in sources] + ["landed"] * self._feed_is_csv()
         sig = {
             "source": os.path.abspath(self.source_dir) if "://" not in self.source_dir else self.source_dir,
-            "files": {t: listing_signature(self.spark, f"{self.source_dir}/{t}.parquet") for t in sources},
+            "files": {f: listing_signature(self.spark, f"{self.source_dir}/{f}") for f in folders},
             "params": asdict(self.params),
             "version": STAGE_VERSION,
             "run_tag": self.spark.conf.get("ridetime.run_tag", ""),
@@ -88,8 +90,15 @@ class Pipeline:
         return self._folders[sources]
 
     def source(self, name: str) -> DataFrame:
+        """A source table. Where there is no ``stop_events.parquet``, the feed is read from the CSV files in ``landed/``."""
+        if name in FEED and self._feed_is_csv():
+            read = read_events_csv if name == "stop_events" else landed_manifest
+            return read(self.spark, f"{self.source_dir}/landed")
         return read_table(self.spark, self.source_dir, name)
 
+    def _feed_is_csv(self) -> bool:
+        return not path_exists(self.spark, f"{self.source_dir}/stop_events.parquet")
+
     def stage(self, name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
         """Read stage ``name``, building and writing it first unless a completed table exists."""
         if name in self._memo:

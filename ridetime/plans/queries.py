@@ -485,8 +485,8 @@ def departure_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tune_network_model(spark: SparkSession, base_dir: str, n_trials: int = 4, max_iter: int = 60, parallelism: int = 2) -> DataFrame:
     """Seeded search fitted on training rows to 2025-11-30 and validated on December 2025;
-    the chosen front trial is refitted on all training rows and saved."""
-    from ridetime.operators.models import fit_network_model, pareto_choice, params_from_json, run_trials, sample_space
+    the chosen front trial is refitted on all training rows, saved, and measured on the test rows."""
+    from ridetime.operators.models import NetworkModel, fit_network_model, pareto_choice, params_from_json, run_trials, sample_space
 
     p = _p(spark, base_dir)
     enc = p.encoded().filter("split = 'train'")
@@ -505,6 +505,8 @@ def tune_network_model(spark: SparkSession, base_dir: str, n_trials: int = 4, ma
 
         if not is_complete(spark, f"{path}/global_mean"):
             fit_network_model(enc, p.route_vocabulary(), p.segment_means(), params_from_json(chosen[0])).save(path)
+        p.stage(f"tuned_metrics_{n_trials}_{max_iter}", lambda: me.regression_metrics(
+            NetworkModel.load(spark, path).score(p.encoded().filter("split = 'test'")).withColumnRenamed("label", "actual")))
     return result
 
 

@@ -42,8 +42,11 @@ def read_events_csv(spark: SparkSession, paths) -> DataFrame:
     """Landed stop-event CSVs as text cells, with ``source_file`` and ``line_no`` (the header is line 1).
 
     Cells stay text so that the typed-parse audit sees every value as landed.
+    An empty cell is null, a quoted empty one is empty text, and quotes within
+    quoted cells are doubled. A cell can't hold a line break.
     """
-    df = spark.read.schema(RAW_CSV_SCHEMA).option("header", True).option("mode", "PERMISSIVE").csv(paths)
+    # Cells equal to ``nullValue`` become null. By default that is the empty text; no cell holds a line break.
+    df = spark.read.schema(RAW_CSV_SCHEMA).options(header=True, escape='"', nullValue="\n").csv(paths)
     df = _with_positions(df)
     return df.select(*FEED_COLUMNS, F.col("_file").alias("source_file"), (F.col("_pos") + 2).cast("long").alias("line_no"))
 

@@ -2,6 +2,7 @@
 
 import json
 
+from ridetime.plans.pipeline import Pipeline
 from ridetime.schemas import BOM, FEED_COLUMNS, FEED_HEADER
 from ridetime.sources.landed import landed_manifest, read_dimension, read_events_csv, read_feed
 from ridetime.sources import feed
@@ -62,3 +63,27 @@ def test_feeds_flatten_one_level_without_bom(spark, tmp_path):
         got = sorted((r["RouteUID"], r["RouteName_En"]) for r in df.collect())
         assert got == [("U1", "A"), ("U2", None)]
     assert read_feed(spark, str(csv), "csv").columns == ["RouteUID", "City"]
+
+
+def test_ingest_of_a_csv_folder_equals_the_table(spark, tmp_path):
+    """Made-up rows with quotes, commas, outer spaces, empty text and nulls, landed as CSV files and as tables."""
+    texts = ['say "hi", he', " padded ", "", None, "back\\slash", "末站　"]
+
+    def cells(i, bad=False):
+        row = {c: texts[(i + k) % len(texts)] for k, c in enumerate(FEED_COLUMNS)}
+        row |= {c: str(i) for c in ("OperatorID", "OperatorNo", "RouteID", "StopID", "StopSequence")}
+        return [("7.0" if bad and c == "StopID" else row[c]) for c in FEED_COLUMNS]
+
+    files = {"feed_20250301.csv": [cells(i) for i in range(9)], "feed_20250302.csv": [cells(1), cells(2, bad=True)], "feed_20250303.csv": []}
+    landed = tmp_path / "csv" / "landed"
+    landed.mkdir(parents=True)
+    for name, rows in files.items():
+        lines = [",".join("" if v is None else '"' + v.replace('"', '""') + '"' for v in row) for row in rows]
+        (landed / name).write_text("\n".join([FEED_HEADER, *lines]) + "\n", encoding="utf-8")
+    schema = ", ".join(f"{c} string" for c in FEED_COLUMNS) + ", source_file string, line_no long"
+    table = [(*row, name, i + 2) for name, rows in files.items() for i, row in enumerate(rows)]
+    spark.createDataFrame(table, schema).write.parquet(str(tmp_path / "tables" / "stop_events.parquet"))
+    landed_manifest(spark, str(landed)).write.parquet(str(tmp_path / "tables" / "feed_files.parquet"))
+    got, want = (sorted(map(repr, Pipeline(spark, str(tmp_path / d)).accepted_events().collect())) for d in ("csv", "tables"))
+    assert got == want and len(got) == 9
+    assert [r.file_name for r in Pipeline(spark, str(tmp_path / "csv")).rejected_files().collect()] == ["feed_20250302.csv"]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridetime.plans import queries as q
+from ridetime.plans.pipeline import Pipeline
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +83,18 @@ def test_tuning_chooses_one_front_trial(spark, sf):
     t = q.tune_network_model(spark, sf, n_trials=3, max_iter=3).collect()
     chosen = [r for r in t if r["chosen"]]
     assert len(t) == 3 and len(chosen) == 1 and chosen[0]["on_front"]
+    refitted = Pipeline(spark, sf).stage("tuned_metrics_3_3", lambda: None).filter("route is null").first()
+    assert refitted.n > 0 and refitted.rmse > 0
+
+
+def test_predicted_journeys_are_their_legs_scored_one_by_one(spark, small_dir):
+    """Each leg is what the model says of it alone at its own clock, and the legs add up to the journey."""
+    journeys = q.predict_journeys(spark, small_dir)
+    p = Pipeline(spark, small_dir)
+    legs = p.stage("predicted_journey_legs", lambda: None)
+    clocks = legs.withColumns({"minute_of_day": F.hour("leg_start") * 60 + F.minute("leg_start"), "weekday": F.weekday("leg_start")})
+    alone = p.network_model().score_segments(clocks)
+    assert legs.count() > 0 and alone.filter(F.abs(F.col("predicted") - F.col("minutes")) > 1e-9).count() == 0
+    sums = legs.groupBy("request_id").agg(F.sum("minutes").alias("sum"), F.count("*").alias("n"))
+    both = journeys.join(sums, "request_id", "full")
+    assert both.filter(F.coalesce((F.abs(F.col("sum") - F.col("total_minutes")) > 1e-6) | (F.col("n") != F.col("n_legs")), F.lit(True))).count() == 0
