@@ -7,7 +7,8 @@ document with a smaller doc_id. Suffix arrays are built only where that can be:
    Successive runs with one anchor form a fragment, and equal runs always have
    equal anchors. Anchors and hashes of fragments are dealt out by anchor.
 2. A fragment equal to one in an earlier document goes whole. Where one anchor
-   has several different fragments, the first document of each sends its bytes.
+   has several different fragments, the first document of each sends its bytes
+   once, and what is found in them holds for all copies in that document.
 3. These bytes, without the runs that occur only once, are sorted by suffix array;
    neighbours that agree on ``LENGTH`` bytes show which document has them first.
 4. Each document's spans are united and cut out.
@@ -32,6 +33,7 @@ LENGTH = 50
 GRAM = 16
 ANCHOR = np.dtype([("anchor", "<u4"), ("size", "<u4"), ("text", "<u8"), ("doc", "<i8"), ("start", "<i8")])
 SPAN = np.dtype([("doc", "<i8"), ("start", "<i8"), ("size", "<u4"), ("anchor", "<u4")])
+COPY = np.dtype([("doc", "<i8"), ("start", "<i8"), ("copy", "<i8")])
 MIX, TURN = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -93,14 +95,18 @@ def packed(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def shared_fragments(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From fragments of whole anchors: those that an earlier document has too, and those whose bytes must be compared."""
+def shared_fragments(own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From fragments of whole anchors: those that an earlier document has too, those whose bytes must be compared,
+    and as rows of ``COPY`` where the same document has the latter again."""
     own = own[np.lexsort((own["start"], own["doc"], own["text"], own["anchor"]))]
     anchor = np.concatenate(([True], own["anchor"][1:] != own["anchor"][:-1]))
     kind = anchor | np.concatenate(([True], own["text"][1:] != own["text"][:-1]))
-    first = own["doc"][np.maximum.accumulate(np.where(kind, np.arange(len(own)), 0))]
+    first = own[np.maximum.accumulate(np.where(kind, np.arange(len(own)), 0))]
     kinds = np.add.reduceat(kind.astype(np.int64), np.flatnonzero(anchor))[np.cumsum(anchor) - 1]
-    return own[own["doc"] > first], own[kind & (kinds > 1)]
+    again = ~kind & (kinds > 1) & (own["doc"] == first["doc"])
+    copies = np.zeros(again.sum(), COPY)
+    copies["doc"], copies["start"], copies["copy"] = own["doc"][again], first["start"][again], own["start"][again]
+    return own[own["doc"] > first["doc"]], own[kind & (kinds > 1)], copies
 
 
 def earlier_runs(pieces: list[bytes], docs: np.ndarray) -> list[tuple[int, int, int]]:
@@ -135,12 +141,15 @@ def earlier_runs(pieces: list[bytes], docs: np.ndarray) -> list[tuple[int, int,
     new = np.ones(len(order), bool)
     for lo in range(1, len(order), 100_000):
         new[lo : lo + 100_000] = (at[order[lo : lo + 100_000]] != at[order[lo - 1 : lo + 100_000 - 1][: len(order[lo : lo + 100_000])]]).any(axis=1)
-    holder = np.array([places[0][0] for places in stretches.values()])[which[order]]
+    held = list(stretches.values())
+    holder = np.array([places[0][0] for places in held])[which[order]]
     least = np.minimum.reduceat(holder, np.flatnonzero(new))[np.cumsum(new) - 1]
     late = np.sort(order[holder > least])
-    origin = np.array([places[0][1] for places in stretches.values()])
+    fresh = np.diff(late, prepend=-2) > 1
     begin = np.cumsum(own) - own
-    found += [(int(x), int(x) + 1) for x in late - begin[which[late]] + origin[which[late]]]
+    for x, y in zip(late[fresh].tolist(), late[np.append(fresh[1:], True)].tolist() if len(late) else []):
+        places, skip = held[which[x]], x - int(begin[which[x]])
+        found += [(lo + skip, lo + skip + y - x + 1) for doc, lo in places if doc == places[0][0]]
     return [(int(piece[a]), a - int(ends[piece[a]] - sizes[piece[a]]), b - int(ends[piece[a]] - sizes[piece[a]])) for a, b in found]
 
 
@@ -185,19 +194,19 @@ def without_repeats(docs: DataFrame, part_bytes: int = 3_000_000) -> DataFrame:
         yield pa.record_batch([pa.array([k for k, _ in pieces], pa.int64()), pa.array([x for _, x in pieces], pa.binary())], ["part", "data"])
 
     def share(group: pa.Table) -> pa.Table:
-        gone, asked = shared_fragments(packed(group["data"], ANCHOR))
-        out = []
-        for known, own in ((True, gone), (False, asked)):
+        gone, asked, copies = shared_fragments(packed(group["data"], ANCHOR))
+        shard = group["part"][0].as_py()
+        out = [(shard, "copies", shard, copies.tobytes())] if len(copies) else []
+        for use, own in (("gone", gone), ("asked", asked)):
             spans = np.zeros(len(own), SPAN)
             for name in SPAN.names:
                 spans[name] = own[name]
-            shard = group["part"][0].as_py()
-            out += [(part, known, shard, data) for part, data in split_by(own["doc"] % parts, spans)]
-        kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.binary())
-        return pa.table([pa.array(x, k) for x, k in zip(zip(*out) if out else [()] * 4, kinds)], ["part", "known", "shard", "data"])
+            out += [(part, use, shard, data) for part, data in split_by(own["doc"] % parts, spans)]
+        kinds = (pa.int64(), pa.string(), pa.int64(), pa.binary())
+        return pa.table([pa.array(x, k) for x, k in zip(zip(*out) if out else [()] * 4, kinds)], ["part", "use", "shard", "data"])
 
     found = keyed.select("place", "text").mapInArrow(find, "part long, data binary").groupBy("part")
-    spans = stored(found.applyInArrow(share, "part long, known boolean, shard long, data binary"), "fragments")
+    spans = stored(found.applyInArrow(share, "part long, use string, shard long, data binary"), "fragments")
     release_shuffles(spark)
 
     def fetch(own: pa.Table, asked: pa.Table) -> pa.Table:
@@ -210,17 +219,28 @@ def without_repeats(docs: DataFrame, part_bytes: int = 3_000_000) -> DataFrame:
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
         return pa.table([pa.array(x, k) for x, k in zip(zip(*out) if out else [()] * 4, kinds)], ["shard", "place", "start", "data"])
 
-    def compare(group: pa.Table) -> pa.Table:
+    def compare(group: pa.Table, copies: pa.Table) -> pa.Table:
         docs, starts = group["place"].to_numpy(), group["start"].to_numpy()
-        out = np.array(earlier_runs(group["data"].to_pylist(), docs), np.int64).reshape(-1, 3)
+        again: dict[tuple[int, int], list[int]] = {}
+        for doc, start, copy in packed(copies["data"], COPY).tolist():
+            again.setdefault((doc, start), [start]).append(copy)
+        out = np.array(
+            [
+                (docs[piece], start + a, b - a + LENGTH - 1)
+                for piece, a, b in earlier_runs(group["data"].to_pylist(), docs)
+                for start in again.get((int(docs[piece]), int(starts[piece])), [starts[piece]])
+            ],
+            np.int64,
+        ).reshape(-1, 3)
         late = np.zeros(len(out), SPAN)
-        late["doc"], late["start"], late["size"] = docs[out[:, 0]], starts[out[:, 0]] + out[:, 1], out[:, 2] - out[:, 1] + LENGTH - 1
+        late["doc"], late["start"], late["size"] = out.T
         done = list(split_by(late["doc"] % parts, late))
         return pa.table([pa.array([k for k, _ in done], pa.int64()), pa.array([x for _, x in done], pa.binary())], ["part", "data"])
 
-    asked = spans.where("not known").groupBy("part")
+    asked = spans.where("use = 'asked'").groupBy("part")
     sent = keyed.select("place", "text", "part").groupBy("part").cogroup(asked).applyInArrow(fetch, "shard long, place long, start long, data binary")
-    late = stored(sent.groupBy("shard").applyInArrow(compare, "part long, data binary"), "late-runs")
+    copies = spans.where("use = 'copies'").select("shard", "data").groupBy("shard")
+    late = stored(sent.groupBy("shard").cogroup(copies).applyInArrow(compare, "part long, data binary"), "late-runs")
     release_shuffles(spark)
 
     def cut(own: pa.Table, gone: pa.Table) -> pa.Table:
@@ -243,7 +263,7 @@ def without_repeats(docs: DataFrame, part_bytes: int = 3_000_000) -> DataFrame:
         other = own["other"].cast(pa.struct([field.with_nullable(True) for field in own["other"].type]))
         return pa.table([own["doc_id"], *made, other], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "other"])
 
-    gone = spans.where("known").select("part", "data").union(late).groupBy("part")
+    gone = spans.where("use = 'gone'").select("part", "data").union(late).groupBy("part")
     kind = dict(rows.dtypes)
     schema = f"doc_id {kind['doc_id']}, n_bytes long, n_removed long, n_spans long, kept binary, other {kind['other']}"
     return keyed.groupBy("part").cogroup(gone).applyInArrow(cut, schema)

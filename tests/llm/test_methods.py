@@ -18,15 +18,7 @@ def test_suffix_array_equals_sorting():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_bytes_are_cut_exactly(spark):
-    rnd = random.Random(2)
-    passages = ["".join(rnd.choices("abcdé \n", k=k)) for k in (49, 50, 51, 120, 300)]
-    texts = {}
-    for k in range(60):
-        parts = [rnd.choice(passages) if rnd.random() < 0.5 else "".join(rnd.choices("xyz ", k=rnd.randint(0, 90))) for _ in range(4)]
-        text = "".join(parts)
-        texts[k] = text[: rnd.randint(0, len(text))] if rnd.random() < 0.3 else text
-    texts[70], texts[71] = "ab" * 200, "ab" * 150
+def cut_run_by_run(texts):
     seen, expected = set(), {}
     for k, text in texts.items():
         data = text.encode()
@@ -37,9 +29,38 @@ def test_repeated_bytes_are_cut_exactly(spark):
                 gone[i : i + 50] = b"\1" * 50
         seen.update(own)
         expected[k] = (len(data), sum(gone), len(re.findall(b"\1+", bytes(gone))), bytes(c for c, x in zip(data, gone) if not x))
+    return expected
+
+
+def cut_by_suffixes(spark, texts):
     rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
-    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in suffixes.without_repeats(rows, part_bytes=2000).collect()}
-    assert found == expected
+    return {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in suffixes.without_repeats(rows, part_bytes=2000).collect()}
+
+
+def test_repeated_bytes_are_cut_exactly(spark):
+    rnd = random.Random(2)
+    passages = ["".join(rnd.choices("abcdé \n", k=k)) for k in (49, 50, 51, 120, 300)]
+    texts = {}
+    for k in range(60):
+        parts = [rnd.choice(passages) if rnd.random() < 0.5 else "".join(rnd.choices("xyz ", k=rnd.randint(0, 90))) for _ in range(4)]
+        text = "".join(parts)
+        texts[k] = text[: rnd.randint(0, len(text))] if rnd.random() < 0.3 else text
+    texts[70], texts[71] = "ab" * 200, "ab" * 150
+    assert cut_by_suffixes(spark, texts) == cut_run_by_run(texts)
+
+
+def test_every_copy_of_an_earlier_passage_is_cut(spark):
+    rnd = random.Random(9)
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    texts = {}
+    for k, size in enumerate((50, 51, 80, 300)):
+        passage, before, after, other = ("".join(rnd.choices(letters, k=n)) for n in (size, 70, 70, 90))
+        texts[10 * k] = other + passage + other[::-1]
+        texts[10 * k + 1] = f"{before}{passage}{after}\n" * 6
+        texts[10 * k + 2] = f"{after}{passage}{before}\n" * 3 + f"{other[:40]}{passage}{before[:30]}\n" * 3
+    expected = cut_run_by_run(texts)
+    assert expected[1][1] == 6 * 50
+    assert cut_by_suffixes(spark, texts) == expected
 
 
 def test_close_fingerprints_are_linked_like_all_pairs(spark):
