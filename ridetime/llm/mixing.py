@@ -6,7 +6,8 @@ draws together: it moves the vector of probabilities through the null space of
 the balancing constraints (how many documents, how many tokens) until nearly all
 are 0 or 1, so both totals stay as planned. Blocks of documents fly at the same
 time; what each leaves undecided, two documents at most, flies on together, and
-only the last few of a source are landed with the constraints dropped.
+only the last few of a source are landed with the constraints dropped. A source
+that fits one block lands at once, whatever the size of the others.
 """
 
 from __future__ import annotations
@@ -128,10 +129,11 @@ def mix(docs: DataFrame, weights: Callable[[list[str | None]], list[float]], mos
     )
     decided, left = [], max((docs for _, docs in totals.values()), default=0)
     while left > BLOCK:
-        flown = flight(rows, seed + len(decided), land=False)
+        flown = flight(rows.where(F.col("open") > BLOCK), seed + len(decided) + 1, land=False)
         decided.append(flown.where("chance in (0, 1)"))
-        rows, left = flown.where("chance not in (0, 1)"), 2 * ceil(left / BLOCK)
-    every = flight(rows, seed + len(decided), land=True)
+        rows = rows.where(F.col("open") <= BLOCK).union(flown.where("chance not in (0, 1)"))
+        left = 2 * ceil(left / BLOCK)
+    every = flight(rows, seed, land=True)
     for part in decided:
         every = every.union(part)
     times = (F.col("times") + F.col("chance")).cast("long")

@@ -125,6 +125,18 @@ def test_flight_keeps_count_and_tokens():
     assert abs(sum(a * b for a, b in zip(done, sizes)) - sum(a * b for a, b in zip(chance, sizes))) < 1e-3
 
 
+def test_a_large_source_does_not_change_the_draws_of_small_ones(spark):
+    rnd = random.Random(10)
+    small = [(100 * s + k, f"s{s}", "w " * int(rnd.paretovariate(1) * 5 + 1)) for s in range(8) for k in range(20)]
+
+    def drawn(count, words):
+        rows = small + [(10_000 + k, "z", "w " * words) for k in range(count)]
+        found = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, text string"), lambda names: [1e9] * 8 + [1.0], most=1.5)
+        return {r.doc_id: r.times for r in found.collect() if r.source != "z"}
+
+    assert drawn(3000, 5) == drawn(30, 500)
+
+
 def test_targets_fill_up_to_their_limit():
     assert mixing.fill_targets([10, 1000, 0], [3.0, 1.0, 5.0]) == [30.0, 980.0, 0.0]
 
