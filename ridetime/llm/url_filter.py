@@ -1,10 +1,10 @@
 """URL filter: host and path rules, and a tree of path templates for what no rule covers.
 
-The urls that a rule decides are the labels. Per host, path segments that few
-urls share become wildcards, so each host has a small tree of templates. Sibling
-branches whose shares of blocked urls do not differ statistically count
-together. Each branch's share is smoothed towards its parent's, and templates
-that are mostly blocked with enough evidence reject their urls.
+The urls that a rule decides are the labels. Per host, path segments that vary
+from url to url become wildcards, which leaves a tree of templates as deep as the
+paths. Sibling branches whose shares of blocked urls do not differ statistically
+count together. Each branch's share is smoothed towards its parent's, and
+templates that are mostly blocked with enough evidence reject their urls.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from ridetime.llm.store import stored, table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Path segments that templates tell apart; what follows them counts as one more.
-DEPTH = 3
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
@@ -37,53 +35,63 @@ def longest_rule(rules: dict[str, str]) -> Column:
     return F.coalesce(*(F.when(fits(rule), rule) for rule in sorted(rules, key=len, reverse=True)), F.lit(None).cast("string"))
 
 
-def templates(urls: DataFrame, least_share: float = 0.05, least_urls: int = 3) -> DataFrame:
-    """Adds ``t1`` .. ``t3`` to ``urls(host, path, ...)``: the url's segments, or ``*`` where they vary.
-
-    A segment keeps its name if at least ``least_share`` of the urls that reach
-    its parent, and ``least_urls``, have it; a node so has at most 20 named
-    branches. A missing segment is an empty one. Counts are taken before joining.
-    """
-    parts = F.split(F.regexp_replace("path", "^/", ""), "/", DEPTH)
-    urls = stored(urls.withColumns({f"s{k}": F.coalesce(F.get(parts, k - 1), F.lit("")) for k in range(1, DEPTH + 1)}), "urls")
-    for k in range(1, DEPTH + 1):
-        parent = ["host", *(f"t{i}" for i in range(1, k))]
-        branches = stored(urls.groupBy(*parent, f"s{k}").agg(F.count("*").alias("n")), "branches")
-        reached = stored(branches.groupBy(*parent).agg(F.sum("n").alias("total")), "nodes")
-        named = branches.join(reached, parent).where((F.col("n") >= least_urls) & (F.col("n") >= least_share * F.col("total")))
-        named = stored(named.select(*parent, f"s{k}", F.col(f"s{k}").alias(f"t{k}")), "named")
-        urls = stored(urls.join(named, [*parent, f"s{k}"], "left").withColumn(f"t{k}", F.coalesce(f"t{k}", F.lit("*"))).drop(f"s{k}"), "urls")
-    return urls
-
-
-def blocked_shares(urls: DataFrame, strength: float = 4.0, alike: float = 1.96) -> DataFrame:
-    """``(host, t1, t2, t3, share)``: smoothed share of blocked urls of each template, from ``urls(.., ruled)``.
+def branches(rows: DataFrame, level: int, least_urls: int, strength: float, alike: float) -> DataFrame:
+    """What each path segment at ``level`` adds to its node: ``(host, template, segment, name, urls, new_known, new_share)``."""
+    node = ["host", "template", "known", "share"]
+    counts = rows.groupBy(*node, F.get("parts", F.lit(level)).alias("segment")).agg(F.count("*").alias("urls"), F.count_if(F.col("ruled") == "block").alias("b"), F.count("ruled").alias("n"))
+    segments = stored(counts.withColumn("name", F.when(F.col("urls") >= least_urls, F.col("segment")).otherwise("*")), "segments")
+    named = segments.groupBy(*node, "name").agg(*(F.sum(x).alias(x) for x in ("urls", "b", "n"))).withColumn("rate", F.when(F.col("n") >= 3, F.col("b") / F.col("n")))
+    named = stored(named, "branches")
+    # Siblings with equal shares are one row here, with the labels that each has on average.
+    rates = named.where("rate is not null").groupBy("host", "template", "rate").agg(F.sum("b").alias("b"), F.sum("n").alias("n"), F.avg("n").alias("each"))
+    siblings = Window.partitionBy("host", "template").orderBy("rate")
+    each, before = F.col("each"), F.lag("each").over(siblings)
+    pooled = (F.col("rate") * each + F.lag("rate").over(siblings) * before) / (each + before)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / each + 1 / before))
+    rates = rates.withColumn("apart", F.coalesce(F.col("rate") - F.lag("rate").over(siblings) > alike * error, F.lit(True)).cast("int"))
+    rates = rates.withColumn("group", F.sum("apart").over(siblings))
+    merged = Window.partitionBy("host", "template", "group")
+    rates = rates.select("host", "template", "rate", F.sum("b").over(merged).alias("all_b"), F.sum("n").over(merged).alias("all_n"))
+    b, n = F.coalesce("all_b", "b"), F.coalesce("all_n", "n")
+    # A branch that has all labels of its parent adds no evidence.
+    share = F.when(F.col("n") == F.col("known"), F.col("share")).otherwise((b + strength * F.col("share")) / (n + strength))
+    judged = named.join(rates, ["host", "template", "rate"], "left").select("host", "template", "name", F.col("urls").alias("reached"), F.col("n").alias("new_known"), share.alias("new_share"))
+    return stored(segments.select("host", "template", "segment", "name").join(judged, ["host", "template", "name"]), "judged")
+
+
+def with_templates(urls: DataFrame, least_urls: int = 3, strength: float = 4.0, alike: float = 1.96) -> DataFrame:
+    """Adds to ``urls(host, path, ruled, ...)`` each url's ``template`` and the template's smoothed ``share`` of blocked urls.
+
+    A segment keeps its name if at least ``least_urls`` urls have it after the
+    same template; others vary, and ``*`` stands for them. So no single segment
+    has enough labels to decide for all under a wildcard. An empty last segment
+    marks the end of the url. A branch that fewer than ``least_urls`` urls reach
+    is not followed further.
 
     Starting at the share of all labelled urls, each level adds ``strength``
     urls of its parent's share to its own labels. Siblings with at least three
     labels each merge while two neighbours in order of share differ by less than
     ``alike`` standard errors.
     """
-    blocked, allowed = (F.count_if(F.col("ruled") == x) for x in ("block", "allow"))
-    leaves = stored(urls.groupBy("host", "t1", "t2", "t3").agg(blocked.alias("bad"), allowed.alias("good")), "templates")
-    total = leaves.agg(F.sum("bad"), F.sum("good")).first()
-    bad, good = total[0] or 0, total[1] or 0
-    shares = leaves.withColumn("share", F.lit((bad + 1) / (bad + good + 4)))
-    for k in range(DEPTH + 1):
-        path = ["host", *(f"t{i}" for i in range(1, k + 1))]
-        nodes = leaves.groupBy(*path).agg(F.sum("bad").alias("b"), F.sum("good").alias("g")).withColumn("n", F.col("b") + F.col("g"))
-        if k:
-            siblings = Window.partitionBy(*path[:-1], F.col("n") >= 3).orderBy(F.try_divide("b", "n"), path[-1])
-            rate, before = F.try_divide("b", "n"), F.lag(F.try_divide("b", "n")).over(siblings)
-            pooled = F.try_divide(F.col("b") + F.lag("b").over(siblings), F.col("n") + F.lag("n").over(siblings))
-            error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), "n") + F.try_divide(F.lit(1.0), F.lag("n").over(siblings))))
-            apart = F.coalesce((rate - before > alike * error) | (F.col("n") < 3), F.lit(True))
-            nodes = nodes.withColumn("apart", apart.cast("int")).withColumn("branch", F.sum("apart").over(siblings.rowsBetween(Window.unboundedPreceding, 0)))
-            merged = Window.partitionBy(*path[:-1], F.col("n") >= 3, "branch")
-            nodes = nodes.withColumns({"b": F.sum("b").over(merged), "n": F.sum("n").over(merged)})
-        smoothed = (F.col("b") + strength * F.col("share")) / (F.col("n") + strength)
-        shares = stored(shares.join(nodes.select(*path, "b", "n"), path).withColumn("share", smoothed).drop("b", "n"), "shares")
-    return shares.select("host", "t1", "t2", "t3", "share")
+    parts = F.split(F.concat(F.regexp_replace("path", "^/", ""), F.lit("/")), "/")
+    urls = stored(urls.withColumn("parts", parts), "urls")
+    hosts = stored(urls.groupBy("host").agg(F.count_if(F.col("ruled") == "block").alias("b"), F.count("ruled").alias("known")), "hosts")
+    bad, known = hosts.agg(F.sum("b"), F.sum("known")).first()
+    share = F.lit(((bad or 0) + 1) / ((known or 0) + 4))
+    hosts = hosts.select("host", "known", ((F.col("b") + strength * share) / (F.col("known") + strength)).alias("share"))
+    rows, done, level = urls.join(hosts, "host").withColumn("template", F.lit("")), [], 0
+    while True:
+        found = branches(rows, level, least_urls, strength, alike)
+        template = F.concat("template", F.lit("/" if level else ""), "name")
+        new = {"template": template, "known": F.col("new_known"), "share": F.col("new_share")}
+        placed = rows.withColumn("segment", F.get("parts", F.lit(level))).join(found, ["host", "template", "segment"])
+        level += 1
+        further = (F.size("parts") > level) & (F.col("reached") >= least_urls)
+        placed = stored(placed.withColumn("further", further).withColumns(new).select(*rows.columns, "further"), "urls")
+        done.append(placed.where("not further").drop("further"))
+        rows = placed.where("further").drop("further")
+        if rows.isEmpty():
+            return reduce(DataFrame.union, done).drop("parts", "known")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], most_blocked: float = 0.7) -> DataFrame:
@@ -97,10 +105,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], most_blocked: float = 0.
     host = F.translate(url_part(1), UPPER, LOWER)
     urls = pages.select("page_id", host.alias("host"), url_part(2).alias("path")).withColumn("rule", longest_rule(rules))
     ruled = reduce(lambda done, x: done.when(F.col("rule") == x[0], x[1]), rules.items(), F.when(F.lit(False), ""))
-    urls = templates(urls.withColumn("ruled", ruled))
-    judged = urls.join(blocked_shares(urls), ["host", "t1", "t2", "t3"])
+    judged = with_templates(urls.withColumn("ruled", ruled))
     verdict = F.coalesce("ruled", F.when(F.col("share") > most_blocked, "block").otherwise("allow"))
-    return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), F.concat_ws("/", "t1", "t2", "t3").alias("template"), "share")
+    return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "template", "share")
 
 
 def url_verdicts(spark, sf_dir: str) -> DataFrame:

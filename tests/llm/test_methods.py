@@ -6,7 +6,7 @@ from itertools import product
 
 import numpy as np
 
-from ridetime.llm import fingerprints, mixing, packing, simhash, suffixes, toxicity
+from ridetime.llm import fingerprints, mixing, packing, simhash, suffixes, toxicity, url_filter
 from ridetime.llm.components import connected_components
 from ridetime.llm.suffix_array import suffix_array
 
@@ -197,3 +197,20 @@ def test_offending_words_are_located():
     text = "ein Wört foul foul, gut".encode()
     assert toxicity.spans(text, np.array([0, 0, 0.9, 0.8, 0.1])) == [{"start": 9, "end": 19}]
     assert text.decode()[9:19] == "foul foul,"
+
+
+def test_small_sections_of_a_large_host_are_judged_apart(spark):
+    sections = {"en": 620, "fr": 300, "de": 40, "it": 40}
+    urls = [f"http://big.com/{x}/{k}" for x, n in sections.items() for k in range(n)]
+    rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {(r.path.split("/")[1], r.verdict) for r in url_filter.judge_urls(rows, {"com/fr/": "allow", "com/de/": "block"}).collect()}
+    assert found == {("en", "allow"), ("fr", "allow"), ("de", "block"), ("it", "allow")}
+
+
+def test_sections_deep_in_a_path_are_judged_apart(spark):
+    deep = "http://a.org/x/y/z/v"
+    urls = [f"{deep}/{x}/{name}{k}" for x in ("good", "bad") for name in ("known", "other") for k in range(30)]
+    rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = {"a.org/x/y/z/v/good/known": "allow", "a.org/x/y/z/v/bad/known": "block"}
+    found = {(r.path.split("/")[5], r.verdict, r.template) for r in url_filter.judge_urls(rows, rules).collect()}
+    assert found == {("good", "allow", "x/y/z/v/good/*/"), ("bad", "block", "x/y/z/v/bad/*/")}
