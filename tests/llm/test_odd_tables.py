@@ -85,6 +85,23 @@ def test_stages_keep_the_columns_of_documents(spark, docs, labels, tmp_path):
         corpus_pipeline.STAGES[-1][1](spark, rows, str(tmp_path)).collect()
 
 
+def test_stages_tell_rows_without_ids_apart(spark):
+    rnd = random.Random(11)
+    a, b, c, d = (" ".join(f"{x}{rnd.randint(0, 999)}" for _ in range(40)) for x in "abcd")
+
+    def after(stage, rows):
+        found = stage(spark, spark.createDataFrame([(k, text, "en", source, 0) for k, text, source in rows], SCHEMA), "")
+        return sorted((str(r.doc_id), r.text, r.source) for r in found.collect())
+
+    rows = [(1, a, "s"), (None, a, "s"), (None, b, "s"), (None, c, "s"), (5, d, "s"), (5, d, "s")]
+    assert after(corpus_pipeline.keep_one_of_each_group, rows) == [("1", a, "s"), ("5", d, "s"), ("None", b, "s"), ("None", c, "s")]
+    rows = [(1, a, "s"), (None, a + b, "s"), (None, c, "s"), (5, d, "s"), (5, d, "s")]
+    assert after(corpus_pipeline.cut_repeated_text, rows) == [("1", a, "s"), ("5", d, "s"), ("None", b, "s"), ("None", c, "s")]
+    rows = [(None, f"{source} {k}", source) for source in "st" for k in range(30)]
+    drawn = after(corpus_pipeline.mix_sources, rows)
+    assert [sum(x[2] == source for x in drawn) for source in "st"] == [20, 40]
+
+
 def test_pages(spark, tmp_path):
     rows = [(1, None, None), (2, "no scheme", ""), (3, "http://A.ORG", "x" * 200), (4, "http://a.org/\r\nX: 1", "x" * 200), (None, "http://b.com/de/", "x" * 200),
             (5, "HTTP://b.com/fr/?q", "short"), (6, "http://b.com/fr/#f", "short"), (6, "http://b.com/fr/#f", "short")]
