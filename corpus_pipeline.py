@@ -56,9 +56,9 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Characters that a cut splits go too, and so do documents of which nothing is left.
     """
     rows = numbered(docs).withColumnsRenamed({"doc_id": "_id", "_row": "doc_id"})
-    cut = without_repeats(rows).where("n_removed = 0 or n_removed < n_bytes")
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    new = {"doc_id": F.col("other")["_id"], "text": whole, "n_chars": F.length(whole).cast("long")}
+    cut = without_repeats(rows, whole_characters=True).where("n_removed = 0 or n_removed < n_bytes")
+    text = F.col("kept").cast("string")
+    new = {"doc_id": F.col("other")["_id"], "text": text, "n_chars": F.length(text).cast("long")}
     return cut.select(*(new.get(c, F.col("other")[c]).alias(c) for c in docs.columns))
 
 

@@ -161,12 +161,12 @@ def united(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return spans[fresh, 0], reach[np.concatenate((np.flatnonzero(fresh)[1:] - 1, [len(spans) - 1]))]
 
 
-def without_repeats(docs: DataFrame, part_bytes: int = 3_000_000) -> DataFrame:
+def without_repeats(docs: DataFrame, part_bytes: int = 3_000_000, whole_characters: bool = False) -> DataFrame:
     """Texts of ``docs(doc_id, text, ...)`` without what documents with smaller ids have.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept`` (the remaining UTF-8
-    bytes, which may begin or end inside a character) and ``other``, a struct of
-    the remaining columns. A null text is empty; texts under 50 bytes and empty
+    bytes, which may begin or end inside a character unless ``whole_characters``
+    removes what a cut leaves of one) and ``other``, a struct of the remaining columns. A null text is empty; texts under 50 bytes and empty
     ones stay as they are. A null doc_id counts as the greatest. Rows that
     repeat a doc_id must repeat its text and share its result. An empty table
     gives an empty result.
@@ -256,7 +256,10 @@ def without_repeats(docs: DataFrame, part_bytes: int = 3_000_000) -> DataFrame:
                 continue
             start = every["start"][lo:hi]
             a, b = united(np.stack((start, start + every["size"][lo:hi]), axis=1))
-            kept = b"".join(data[x:y] for x, y in zip([0, *b.tolist()], [*a.tolist(), len(data)]))
+            pieces = [data[x:y] for x, y in zip([0, *b.tolist()], [*a.tolist(), len(data)])]
+            if whole_characters:  # Only a piece's ends can be incomplete, so only they are ignored.
+                pieces = [x.decode(errors="ignore").encode() for x in pieces]
+            kept = b"".join(pieces)
             out.append((len(data), len(data) - len(kept), len(a), kept))
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
         made = [pa.array(x, k) for x, k in zip(zip(*out) if out else [()] * 4, kinds)]

@@ -102,6 +102,15 @@ def test_stages_tell_rows_without_ids_apart(spark):
     assert [sum(x[2] == source for x in drawn) for source in "st"] == [20, 40]
 
 
+def test_a_cut_spoils_no_other_characters(spark):
+    same = "".join(random.Random(12).choices("abcdefgh ", k=80))
+    # é and è begin with the same byte, which the cut takes along. The replacement characters are part of the made-up texts.
+    rows = [(1, f"one \ufffd {same}é"), (2, f"two \ufffd{same}è \ufffd end"), (3, "three \ufffd")]
+    docs = spark.createDataFrame([(k, text, "en", "s", 0) for k, text in rows], SCHEMA)
+    found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_text(spark, docs, "").collect()}
+    assert found == {1: rows[0][1], 2: "two \ufffd \ufffd end", 3: "three \ufffd"}
+
+
 def test_pages(spark, tmp_path):
     rows = [(1, None, None), (2, "no scheme", ""), (3, "http://A.ORG", "x" * 200), (4, "http://a.org/\r\nX: 1", "x" * 200), (None, "http://b.com/de/", "x" * 200),
             (5, "HTTP://b.com/fr/?q", "short"), (6, "http://b.com/fr/#f", "short"), (6, "http://b.com/fr/#f", "short")]
