@@ -35,6 +35,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def shared_file(spark: SparkSession, purpose: str, data: bytes) -> str:
+    """Write ``data`` to the shared folder and have Spark copy it to every executor, later ones too.
+
+    Returns the name by which ``SparkFiles.get`` finds it there.
+    """
+    path = shared_folder(spark, purpose)
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    out = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(place)
+    try:
+        out.write(data)
+    finally:
+        out.close()
+    spark.sparkContext.addFile(path)
+    return path.rsplit("/", 1)[1]
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now.
 
