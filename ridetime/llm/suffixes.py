@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -74,9 +74,12 @@ def anchors(block: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
     first = np.flatnonzero(fresh)
     stop = np.flatnonzero(np.concatenate((whole[:-1] & (fresh[1:] | ~whole[1:]), whole[-1:])))
     out = np.zeros(len(first), ANCHOR)
-    runs = run_hashes(grams32)
     out["size"] = stop - first + LENGTH
-    out["text"] = runs[first] * MIX ^ runs[stop] + out["size"]
+    # Every run counts with its place in the fragment: a gram that comes back soon makes fragments of any length.
+    place = np.arange(len(whole)) - np.maximum.accumulate(np.where(fresh, np.arange(len(whole)), 0))
+    runs = (run_hashes(grams32) ^ place.astype(np.uint64) * MIX) * TURN
+    runs ^= runs >> np.uint64(32)
+    out["text"] = np.add.reduceat(np.append(runs * MIX, np.uint64(0)), np.stack((first, stop + 1), axis=1).ravel())[::2] if len(first) else 0
     out["doc"] = ids[row[first]]
     out["start"] = first - (np.cumsum(sizes) - sizes)[row[first]]
     return least[first], out
@@ -161,21 +164,29 @@ def united(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return spans[fresh, 0], reach[np.concatenate((np.flatnonzero(fresh)[1:] - 1, [len(spans) - 1]))]
 
 
+def prime_from(least: int) -> int:
+    """The smallest prime number from ``least`` on. So many parts share evenly spaced ids evenly."""
+    while least < 2 or any(least % k == 0 for k in range(2, isqrt(least) + 1)):
+        least += 1
+    return least
+
+
 def without_repeats(docs: DataFrame, part_bytes: int = 3_000_000, whole_characters: bool = False) -> DataFrame:
     """Texts of ``docs(doc_id, text, ...)`` without what documents with smaller ids have.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept`` (the remaining UTF-8
     bytes, which may begin or end inside a character unless ``whole_characters``
     removes what a cut leaves of one) and ``other``, a struct of the remaining columns. A null text is empty; texts under 50 bytes and empty
-    ones stay as they are. A null doc_id counts as the greatest. Rows that
-    repeat a doc_id must repeat its text and share its result. An empty table
+    ones stay as they are. Rows without a doc_id come after all others (ids are
+    under 2**62), ordered by a hash of their text. Rows that repeat a doc_id must
+    repeat its text and share its result, as do equal texts without one. An empty table
     gives an empty result.
     """
     spark = docs.sparkSession
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.struct("doc_id", *others).alias("other"))
-    place = F.coalesce("doc_id", F.lit(2**63 - 1))
-    parts = ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / part_bytes)
+    place = F.coalesce("doc_id", F.lit(2**62) + F.shiftrightunsigned(F.xxhash64("text"), 2))
+    parts = prime_from(ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / part_bytes))
     keyed = rows.withColumns({"place": place, "part": F.pmod(place, F.lit(parts))})
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,8 +260,7 @@ def without_repeats(docs: DataFrame, part_bytes: int = 3_000_000, whole_characte
         out = []
         for place, text in zip(own["place"].to_pylist(), own["text"]):
             data = text.as_py().encode()
-            lo, hi = np.searchsorted(every["doc"], [place, place + 1] if place < 2**63 - 1 else [place, place]) if len(every) else (0, 0)
-            hi = len(every) if place == 2**63 - 1 else hi
+            lo, hi = np.searchsorted(every["doc"], [place, place + 1]) if len(every) else (0, 0)
             if lo == hi:
                 out.append((len(data), 0, 0, data))
                 continue
