@@ -28,14 +28,17 @@ class Encoder(dict):
     """Maps a chunk of text to its ids as little-endian 32-bit integers.
 
     Ids rise in the order of merges in these files, which lets the faster
-    encoder work from the vocabulary alone. Names of special tokens in a text are ordinary text.
+    encoder work from the vocabulary alone. Names of special tokens in a text give
+    those tokens, as the vocabulary file's own library has it.
     """
 
     def __init__(self, path: str):
         super().__init__()
         own, letters = Tokenizer.from_file(path), byte_of()
-        special = {t.content for t in own.get_added_tokens_decoder().values()}
+        special = {t.content: k for k, t in own.get_added_tokens_decoder().items()}
         ranks = {bytes(letters[c] for c in word): k for word, k in own.get_vocab().items() if word not in special}
+        self.special = {name: np.uint32(k).astype("<u4").tobytes() for name, k in special.items()}
+        self.specials = re.compile(f"({'|'.join(map(re.escape, special)) or '(?!)'})")
         self.fast = tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, chunk: str) -> bytes:
@@ -46,6 +49,12 @@ class Encoder(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
+        if self.specials.search(text):
+            parts = self.specials.split(text)  # Every second one is a special token.
+            return b"".join(self.special[x] if k % 2 else self.plain(x) for k, x in enumerate(parts))
+        return self.plain(text)
+
+    def plain(self, text: str) -> bytes:
         if SEPARATORS.search(text):
             return np.array(self.fast.encode_ordinary(text), "<u4").tobytes()
         return b"".join(map(self.__getitem__, CHUNK.findall(text)))

@@ -63,6 +63,28 @@ def test_every_copy_of_an_earlier_passage_is_cut(spark):
     assert cut_by_suffixes(spark, texts) == expected
 
 
+def test_text_between_repeated_phrases_stays(spark):
+    rnd = random.Random(13)
+    texts = {}
+    for k in range(300):
+        # Tables and logs look like this: one phrase again and again, with numbers that change between.
+        phrase = "".join(rnd.choices("abcdefgh ", k=rnd.randint(20, 34)))
+        lines = [f"{phrase}{rnd.randint(10, 99)}" for _ in range(rnd.randint(4, 12))]
+        texts[2 * k] = "\n".join(lines)
+        for _ in range(2):
+            lines[rnd.randrange(len(lines))] = f"{phrase}{rnd.randint(10, 99)}"
+        texts[2 * k + 1] = "\n".join(lines)
+    assert cut_by_suffixes(spark, texts) == cut_run_by_run(texts)
+
+
+def test_texts_without_ids_are_documents_of_their_own(spark):
+    rnd = random.Random(14)
+    a, b, c = ("".join(rnd.choices("abcdefgh ", k=90)) for _ in range(3))
+    rows = spark.createDataFrame([(1, a), (None, a + b), (None, c), (None, c)], "doc_id long, text string")
+    found = sorted((r.doc_id is None, r.n_removed, bytes(r.kept).decode()) for r in suffixes.without_repeats(rows).collect())
+    assert found == sorted([(False, 0, a), (True, 90, b), (True, 0, c), (True, 0, c)])
+
+
 def test_close_fingerprints_are_linked_like_all_pairs(spark):
     rnd = np.random.default_rng(3)
     centres = rnd.integers(0, 2**63, 30, dtype=np.uint64)
@@ -172,9 +194,9 @@ def test_token_ids_equal_the_tokenizers():
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(packing.default_tokenizer())
-    plain.encode_special_tokens = True
     own = packing.encoder(packing.default_tokenizer())
-    for text in ("", "a  b", "a \n b\n\nc ", "\t x", "don't  it's", "\x1c a\x1db", "日本 語 123 abc!!", "é ü 　z", "<|endoftext|> x"):
+    for text in ("", "a  b", "a \n b\n\nc ", "\t x", "don't  it's", "\x1c a\x1db", "日本 語 123 abc!!", "é ü 　z", "<|endoftext|> x", "a <|endoftext|>\n b", "x<|endoftext|><|endoftext|>",
+                 "<|endoftext| >", "\x1d <|endoftext|>"):
         assert np.frombuffer(own.ids(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
