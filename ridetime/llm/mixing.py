@@ -12,6 +12,7 @@ that fits one block lands at once, whatever the size of the others.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable
 from itertools import product
 from math import ceil
@@ -57,8 +58,11 @@ def fly(chance: list[float], sizes: list[float], seed: str, land: bool) -> list[
     total; a step along it, forwards or backwards so that expectations stay,
     decides at least one. At most two stay undecided. To land, the last eight
     documents do not fly: all undecided ones together take the outcome that
-    leaves the token total nearest to its plan.
+    leaves the token total nearest to its plan. Then documents are taken in, left
+    out or swapped as long as that brings the total nearer.
     """
+    free = [k for k, x in enumerate(chance) if 1e-9 < x < 1 - 1e-9]
+    whole = sum(chance[k] * sizes[k] for k in free)
     draw, chance, open_ = Random(seed), list(chance), []
     for k in range(len(chance) - 8 * land):
         if not 1e-9 < chance[k] < 1 - 1e-9:
@@ -75,9 +79,26 @@ def fly(chance: list[float], sizes: list[float], seed: str, land: bool) -> list[
         chosen = min(product((0.0, 1.0), repeat=len(open_)), key=lambda o: abs(sum(x * sizes[k] for k, x in zip(open_, o)) - plan))
         for k, x in zip(open_, chosen):
             chance[k] = x
+        while change := nearer(chance, sizes, free, whole):
+            for k in change:
+                chance[k] = 1.0 - chance[k]
     return chance
 
 
+def nearer(chosen: list[float], sizes: list[float], free: list[int], plan: float) -> list[int]:
+    """The one or two documents whose change brings the total of the ``free`` ones nearest to ``plan``, none if no change does."""
+    missing = plan - sum(chosen[k] * sizes[k] for k in free)
+    left_out = sorted((sizes[k], k) for k in free if not chosen[k])
+    best, change = abs(missing) - 1e-6, []
+    # Taking one out and another one in instead; size 0 stands for neither.
+    for out, own in [(0, []), *((sizes[k], [k]) for k in free if chosen[k])]:
+        at = bisect_left(left_out, (missing + out, -1))
+        for size, other in [(0, []), *((n, [k]) for n, k in left_out[max(0, at - 1) : at + 1])]:
+            if abs(missing + out - size) < best:
+                best, change = abs(missing + out - size), own + other
+    return change
+
+
 def step(chance: list[float], own: list[int], way: tuple[float, ...], draw: Random) -> list[int]:
     ahead = min((1 - chance[k]) / w if w > 0 else chance[k] / -w for k, w in zip(own, way) if w)
     back = min(chance[k] / w if w > 0 else (1 - chance[k]) / -w for k, w in zip(own, way) if w)

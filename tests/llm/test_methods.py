@@ -159,6 +159,15 @@ def test_a_large_source_does_not_change_the_draws_of_small_ones(spark):
     assert drawn(3000, 5) == drawn(30, 500)
 
 
+def test_small_sources_meet_their_targets(spark):
+    rnd = random.Random(15)
+    rows = [(100 * s + k, f"s{s}", "w " * int(rnd.paretovariate(1.5) * 20 + 1)) for s in range(12) for k in range(50)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, text string"), mixing.rising_weights).collect()
+    for source in {r[1] for r in rows}:
+        own = [r for r in found if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) < 0.01 * own[0].target
+
+
 def test_targets_fill_up_to_their_limit():
     assert mixing.fill_targets([10, 1000, 0], [3.0, 1.0, 5.0]) == [30.0, 980.0, 0.0]
 
