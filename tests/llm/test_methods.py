@@ -161,7 +161,7 @@ def test_a_large_source_does_not_change_the_draws_of_small_ones(spark):
 
 def test_small_sources_meet_their_targets(spark):
     rnd = random.Random(15)
-    rows = [(100 * s + k, f"s{s}", "w " * int(rnd.paretovariate(1.5) * 20 + 1)) for s in range(12) for k in range(50)]
+    rows = [(100 * s + k, f"s{s}", "w " * rnd.randint(1, 900)) for s in range(12) for k in range(50)]
     found = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, text string"), mixing.rising_weights).collect()
     for source in {r[1] for r in rows}:
         own = [r for r in found if r.source == source]

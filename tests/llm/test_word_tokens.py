@@ -53,13 +53,13 @@ def test_the_lexicon_finds_its_words_only(tmp_path):
     assert len(found.accepts) < len(words)  # Endings are shared.
 
 
-@pytest.mark.parametrize("most_frequent", [0, 20, 10_000])
-def test_texts_come_back(spark, path, library, most_frequent):
+@pytest.mark.parametrize("one_in", [0, 200, 10_000])
+def test_texts_come_back(spark, path, library, one_in):
     rnd = random.Random(5)
     words = [f"Wort{k}," for k in range(50)] + ["the", "of", "ing's"]
     texts = dict(enumerate(SAMPLES + [" ".join(rnd.choices(words, k=rnd.randint(1, 300))) for _ in range(40)] + ["z" * 200_000]))
     rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").selectExpr("*", "1 AS ids", "2 AS word")
-    found = {r.doc_id: r for r in word_tokens.word_tokens(rows, path, most_frequent).collect()}
+    found = {r.doc_id: r for r in word_tokens.word_tokens(rows, path, one_in).collect()}
     for k, text in texts.items():
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(found[k].ids, "<u4").tolist() == ids
