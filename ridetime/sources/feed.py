@@ -82,14 +82,18 @@ def audit_files(raw_events: DataFrame, feed_files: DataFrame) -> DataFrame:
     return out.withColumn("rejected", (F.col("bad_rows") > 0) | ~F.col("header_ok"))
 
 
-def rejection_report(audit: DataFrame) -> DataFrame:
-    """Rejected files with their reasons."""
-    reason = F.concat_ws(
+def rejection_reason() -> Column:
+    """Why an audited file is rejected; empty for a good one."""
+    return F.concat_ws(
         ",",
         F.when(~F.col("header_ok"), F.lit("header_mismatch")),
         F.when(F.col("bad_rows") > 0, F.lit("bad_integer_rows")),
     )
-    return audit.filter("rejected").select("file_name", "rows", "bad_rows", reason.alias("reason"))
+
+
+def rejection_report(audit: DataFrame) -> DataFrame:
+    """Rejected files with their reasons."""
+    return audit.filter("rejected").select("file_name", "rows", "bad_rows", rejection_reason().alias("reason"))
 
 
 def file_date(file_name: Column, landed_at: Column | None = None) -> Column:

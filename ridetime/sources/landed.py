@@ -25,12 +25,13 @@ _MASK = (1 << 33) - 1
 
 def _with_positions(df: DataFrame) -> DataFrame:
     """Adds ``_file`` and ``_pos``: the file name and the zero-based row position within the file."""
-    df = df.select(
-        "*",
-        F.col("_metadata.file_name").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        (F.monotonically_increasing_id().bitwiseAND(F.lit(_MASK))).alias("_rid"),
-    )
+    df = df.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_block_start").alias("_start"))
+    return with_positions(df)
+
+
+def with_positions(df: DataFrame) -> DataFrame:
+    """Adds ``_pos`` to the rows of file splits, known by ``_file`` and ``_start``."""
+    df = df.withColumn("_rid", F.monotonically_increasing_id().bitwiseAND(F.lit(_MASK)))
     splits = df.groupBy("_file", "_start").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
