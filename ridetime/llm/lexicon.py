@@ -64,7 +64,7 @@ class Lexicon:
         sizes = np.fromfile(path, "<i8", len(PARTS))
         at = sizes.nbytes
         for (name, kind), size in zip(PARTS, sizes.tolist()):
-            setattr(self, name, np.memmap(path, kind, "r", at, size) if size else np.empty(0, kind))
+            setattr(self, name, np.asarray(np.memmap(path, kind, "r", at, size)) if size else np.empty(0, kind))
             at += size * np.dtype(kind).itemsize
 
     def find(self, words: list[bytes]) -> list[bytes | None]:
@@ -85,7 +85,7 @@ class Lexicon:
             number[live] += self.numbers[at]
             step += 1
         known = (state >= 0) & (self.accepts[state] == 1) & ((step > 0) | (sizes == 0))
-        return [
-            self.ids[self.starts[k] : self.starts[k + 1]].tobytes() if ok else None
-            for k, ok in zip(np.where(known, number, 0).tolist(), known.tolist())
-        ]
+        number[~known] = 0
+        starts, stops = (4 * self.starts[number].astype(np.int64)).tolist(), (4 * self.starts[number + known].astype(np.int64)).tolist()
+        ids = memoryview(self.ids).cast("B") if len(self.ids) else b""
+        return [bytes(ids[a:b]) if ok else None for a, b, ok in zip(starts, stops, known.tolist())]

@@ -13,7 +13,6 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +23,19 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ridetime.llm.lexicon import Lexicon, compiled
-from ridetime.llm.store import shared_file, table
+from ridetime.llm.store import shared_file, stored, table
 from ridetime.llm.tokens import byte_of
 from ridetime.llm.words import blocks, texts
 
-FREQUENT_WORDS = 200_000
+#: Words are frequent if they are at least one in so many, so there are never more than that.
+ONE_IN = 2_000_000
 MOST_CACHED = 500_000
 #: Longer words are merged with a heap, so that their time doesn't grow with the square of their length.
 LONG = 100
+TOKENS = 2**24
+NONE = 2**62
+#: Characters before this one have no composed forms to look for and are letters, or not, in every version of Unicode.
+BEYOND_LATIN = "\u0250"
 
 
 class WordPieces:
@@ -45,7 +49,7 @@ class WordPieces:
         if any(t["normalized"] or t["single_word"] or t["lstrip"] or t["rstrip"] or regex.search(r"\s", t["content"]) for t in added) or not end:
             raise ValueError("the vocabulary's special tokens, or words without an end mark, are not supported")
         vocabulary = model["vocab"]
-        #: The splitter's own tables settle what counts as a letter beyond ASCII, as Unicode versions differ.
+        #: The splitter's own tables settle what counts as a letter beyond Latin, as Unicode versions differ.
         self.splitter = Tokenizer.from_str(text)
         self.letters = letters = byte_of()
         self.special = {t["content"]: t["id"] for t in added}
@@ -53,9 +57,20 @@ class WordPieces:
         self.pieces = regex.compile(split["pattern"]["Regex"])
         self.inside = {b: vocabulary[c] for c, b in letters.items()}
         self.last = {b: vocabulary[c + end] for c, b in letters.items()}
-        self.pairs = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(model["merges"])}
+        #: For each pair that can be joined, its rank among the merges times ``TOKENS``, plus the new token.
+        self.pairs = {(vocabulary[a], vocabulary[b]): rank * TOKENS + vocabulary[a + b] for rank, (a, b) in enumerate(model["merges"])}
         self.names = {k: name for name, k in (vocabulary | self.special).items()}
+        #: Pieces merged and words encoded before.
         self.cached: dict[bytes, list[int]] = {}
+        self.encoded: dict[bytes, bytes] = {}
+
+    def packed(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word as little-endian 32-bit integers."""
+        if len(self.encoded) > MOST_CACHED:
+            self.encoded.clear()
+        new = [w for w in words if w not in self.encoded]
+        self.encoded.update((w, np.array(self.word(w.decode()), "<u4").tobytes()) for w in new)
+        return list(map(self.encoded.__getitem__, words))
 
     def word(self, word: str) -> list[int]:
         """The ids of a stretch of text without white space at its ends."""
@@ -66,8 +81,9 @@ class WordPieces:
         return ids + self.plain(word[at:])
 
     def plain(self, text: str) -> list[int]:
-        if text.isascii():
-            pieces = [piece.encode() for piece in self.pieces.findall(text.lower())]
+        if text.isascii() or max(text) < BEYOND_LATIN:
+            lower = text.lower()
+            pieces = [lower.encode()] if lower.isalpha() else [piece.encode() for piece in self.pieces.findall(lower)]
         else:
             split = self.splitter.pre_tokenizer.pre_tokenize_str(self.splitter.normalizer.normalize_str(text))
             pieces = [bytes(map(self.letters.__getitem__, piece)) for piece, _ in split]
@@ -83,14 +99,16 @@ class WordPieces:
 
     def merge(self, ids: list[int]) -> list[int]:
         """Joins the neighbours that come first among the merges until none are left to join."""
-        pairs, none = self.pairs, (inf, 0)
-        while len(ids) > 1:
-            ranks = [pairs.get(pair, none) for pair in zip(ids, ids[1:])]
-            best = min(ranks)
-            if best is none:
-                break
-            k = ranks.index(best)
-            ids[k : k + 2] = [best[1]]
+        find = self.pairs.get
+        joins = [find(pair, NONE) for pair in zip(ids, ids[1:])]
+        while joins and (best := min(joins)) < NONE:
+            k = joins.index(best)
+            ids[k] = best % TOKENS
+            del ids[k + 1], joins[k]
+            if k:
+                joins[k - 1] = find((ids[k - 1], ids[k]), NONE)
+            if k < len(joins):
+                joins[k] = find((ids[k], ids[k + 1]), NONE)
         return ids
 
     def merge_long(self, ids: list[int]) -> list[int]:
@@ -99,16 +117,16 @@ class WordPieces:
 
         def offer(k: int) -> tuple | None:
             found = self.pairs.get((ids[k], ids[after[k]])) if k >= 0 and after[k] >= 0 else None
-            return found and (found[0], k, ids[k], ids[after[k]], found[1])
+            return found and (found, k, ids[k], ids[after[k]])
 
         queue = [x for k in range(len(ids)) if (x := offer(k))]
         heapify(queue)
         while queue:
-            _, k, left, right, new = heappop(queue)
+            join, k, left, right = heappop(queue)
             other = after[k]
             if ids[k] != left or other < 0 or ids[other] != right:
                 continue
-            ids[k], ids[other], after[k] = new, -1, after[other]
+            ids[k], ids[other], after[k] = join % TOKENS, -1, after[other]
             if after[k] >= 0:
                 before[after[k]] = k
             for x in (offer(before[k]), offer(k)):
@@ -121,8 +139,8 @@ class WordPieces:
         return " ".join(map(self.names.__getitem__, ids.tolist()))
 
 
-def frequent_words(docs: DataFrame, most: int = FREQUENT_WORDS) -> list[bytes]:
-    """The ``most`` words that all texts hold most often, ties in byte order. Each task sends one row for a word it counted."""
+def frequent_words(docs: DataFrame, one_in: int = ONE_IN) -> list[bytes]:
+    """The words that are at least one in ``one_in`` of all texts' words, and not found only once. Each task sends one row for a word it counted."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
@@ -138,8 +156,9 @@ def frequent_words(docs: DataFrame, most: int = FREQUENT_WORDS) -> list[bytes]:
                 counts.clear()
         yield sums()
 
-    counted = docs.select("text").mapInArrow(count, "word binary, times long").groupBy("word").agg(F.sum("times").alias("times"))
-    return [bytes(r.word) for r in counted.orderBy(F.desc("times"), "word").limit(most).select("word").collect()]
+    counted = stored(docs.select("text").mapInArrow(count, "word binary, times long").groupBy("word").agg(F.sum("times").alias("times")).where("times > 1"), "word-counts")
+    total = counted.agg(F.sum("times")).first()[0] or 0
+    return [bytes(r.word) for r in counted.where(F.col("times") * one_in >= total).select("word").collect()]
 
 
 @lru_cache(maxsize=1)
@@ -148,19 +167,19 @@ def opened(tokenizer: str, lexicon: str) -> tuple[WordPieces, Lexicon]:
     return WordPieces(tokenizer), Lexicon(SparkFiles.get(lexicon))
 
 
-def word_tokens(docs: DataFrame, tokenizer: str, most_frequent: int = FREQUENT_WORDS) -> DataFrame:
+def word_tokens(docs: DataFrame, tokenizer: str, one_in: int = ONE_IN) -> DataFrame:
     """Token ids of ``docs(doc_id, text, ...)`` and the text that they decode to.
 
     Returns ``doc_id``, ``ids`` (little-endian 32-bit integers) and ``decoded``.
     ``tokenizer`` is the path of a vocabulary file. A null or empty text has no
     ids and decodes to an empty one. Repeated rows come back repeated, other
-    columns are ignored, and an empty table gives an empty result. The
-    ``most_frequent`` words decide only the speed, not the ids.
+    columns are ignored, and an empty table gives an empty result. Which words
+    are frequent (at least one in ``one_in``) decides only the speed, not the ids.
     """
     with open(tokenizer, encoding="utf-8") as file:
         content = file.read()
     own = WordPieces(content)
-    words = {w: own.word(w.decode()) for w in frequent_words(docs, most_frequent)}
+    words = {w: own.word(w.decode()) for w in frequent_words(docs, one_in)}
     lexicon = shared_file(docs.sparkSession, "lexicon", compiled(words))
     vocabulary = docs.sparkSession.sparkContext.broadcast(content)  # A vocabulary file of a few MB, whatever the input.
 
@@ -172,8 +191,8 @@ def word_tokens(docs: DataFrame, tokenizer: str, most_frequent: int = FREQUENT_W
                 split = [text.split() for text in block]
                 distinct = list(set().union(*split))
                 ids = dict(zip(distinct, known.find(distinct)))
-                for word in [w for w, x in ids.items() if x is None]:
-                    ids[word] = np.array(exact.word(word.decode()), "<u4").tobytes()
+                rare = [w for w, x in ids.items() if x is None]
+                ids.update(zip(rare, exact.packed(rare)))
                 whole = [b"".join(map(ids.__getitem__, words)) for words in split]
                 decoded = [exact.decode(np.frombuffer(x, "<u4")) for x in whole]
                 columns = [batch.column("doc_id").slice(at, len(block)), pa.array(whole, pa.binary()), pa.array(decoded, pa.string())]
