@@ -3,16 +3,13 @@
 Points are placed on the unit sphere; the shortest chord is the shortest
 great-circle arc, reported as 2R·asin(chord / 2).
 
-*Whole catalogue* (``nearest_stop``): stops are bucketed in cubes of side
-``s`` and copied into the 27 cubes around their own, then grouped into one
-candidate array per cube. A ping looks up its own cube (a broadcast hash
-join, so pings are never shuffled) and takes ``array_min`` over the
-candidates. A best chord of at most ``s`` is provably the nearest stop,
-because every stop within ``s`` lies in the 27 neighbouring cubes. Pings that
-are not resolved retry on coarser cubes; the last level's cubes are wider
-than the sphere, so it is exact for every ping. Each level runs only on the
-pings the finer levels left unresolved (checkpointed in between), so the
-large candidate arrays of coarse cubes meet few rows.
+*Whole catalogue* (``nearest_stop``): the area of the stops is cut into cells
+that split in sixteen where many stops could be the nearest, and stay large where few
+can. A cell with centre ``c`` and radius ``r`` lists every stop that can be the
+nearest of a point in it: those within ``2 r`` more than the distance from ``c``
+to its nearest stop. So one lookup settles a ping, exactly. A ping asks for its cell at
+each depth, and only one of them exists; the cells are broadcast, so pings are
+never shuffled. Pings outside the area are compared with all stops.
 
 *Own route* (``nearest_route_stop``): each route has few stops, so one
 candidate array per route is broadcast and joined on the route id.
@@ -20,18 +17,24 @@ candidate array per route is broadcast and joined on the route id.
 
 from __future__ import annotations
 
+import uuid
+from math import radians, sqrt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetime.functions.geo import chord_to_arc_m, unit_xyz
 from ridetime.functions.timeparse import feed_wall_clock
-from ridetime.schemas import EARTH_RADIUS_M
+from ridetime.sources.tables import checkpoint_root, write_table
 
-# Cube sides in metres, finest first; a last level uses cubes wider than the sphere.
-LEVELS_M = (1_000.0, 16_000.0, 256_000.0)
-# Largest lookup sent whole to every executor; a candidate takes about 48 bytes and is in 27 cubes.
+# Largest lookup sent whole to every executor, and what a candidate takes in it.
 MAX_BROADCAST_BYTES = 64_000_000
 CANDIDATE_BYTES = 48
+# Cells with more candidates split, down to this depth.
+MOST_CANDIDATES = 40
+DEEPEST = 6
+# Degrees around the outermost stops that still belong to the area.
+MARGIN = 0.1
 
 
 def _with_xyz(df: DataFrame, lat: str, lon: str) -> DataFrame:
@@ -39,22 +42,59 @@ def _with_xyz(df: DataFrame, lat: str, lon: str) -> DataFrame:
     return df.withColumn("_x", x).withColumn("_y", y).withColumn("_z", z)
 
 
-def _cell(c: str, side: float):
-    return F.floor(F.col(c) / F.lit(side)).cast("long")
+def _area(stops: DataFrame) -> tuple[float, float, float] | None:
+    """South-western corner and side, in degrees, of a square around all stops; None without stops."""
+    lat0, lat1, lon0, lon1 = stops.agg(F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon")).first()
+    return None if lat0 is None else (lat0 - MARGIN, lon0 - MARGIN, max(lat1 - lat0, lon1 - lon0) + 2 * MARGIN)
 
 
-def _candidate_cells(stops_xyz: DataFrame, side: float) -> DataFrame:
-    """One row per cube with the array of stops in it or in its 26 neighbours."""
-    offs = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
-                     for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)])
-    s = stops_xyz.select(
-        _cell("_x", side).alias("cx"), _cell("_y", side).alias("cy"), _cell("_z", side).alias("cz"),
-        F.struct(F.col("_x").alias("x"), F.col("_y").alias("y"), F.col("_z").alias("z"), F.col("stop_id").alias("stop_id")).alias("s"),
-        F.explode(offs).alias("o"),
-    )
-    return s.groupBy(
-        (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"), (F.col("cz") + F.col("o.dz")).alias("cz")
-    ).agg(F.collect_list("s").alias("cands"))
+def _once(df: DataFrame, value, name: str) -> DataFrame:
+    """Adds a column that is computed once a row; a plain one would be computed again for each element of a later array function."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def stop_cells(stops: DataFrame, area: tuple[float, float, float]) -> DataFrame:
+    """``(cell, cands)``: the cells of ``area`` with their candidates, and a cell of depth -1 with all ``stops(stop_id, lat, lon)``."""
+    south, west, side = area
+    every = _with_xyz(stops, "lat", "lon").select(F.struct(F.col("_x").alias("x"), F.col("_y").alias("y"), F.col("_z").alias("z"), "stop_id").alias("s"))
+    root = every.agg(F.collect_list("s").alias("cands"))
+    cells = root.withColumn("cell", F.struct(F.lit(0).alias("depth"), F.lit(0).alias("i"), F.lit(0).alias("j")))
+    for depth in range(1, DEEPEST + 1):
+        i, j = F.col("cell.i") * 4, F.col("cell.j") * 4
+        parts = F.transform(F.sequence(F.lit(0), F.lit(15)), lambda k: F.struct(
+            F.lit(depth).alias("depth"), (i + F.shiftright(k, 2)).alias("i"), (j + k.bitwiseAND(3)).alias("j")))
+        split = (F.col("cell.depth") == depth - 1) & (F.size("cands") > MOST_CANDIDATES)
+        cells = cells.select("cands", F.explode(F.when(split, parts).otherwise(F.array("cell"))).alias("cell"))
+        if depth < 3:  # The first levels have few rows, and each has many candidates.
+            cells = cells.repartition("cell")
+        width = side / 4**depth
+        x, y, z = unit_xyz(F.lit(south) + (F.col("cell.i") + 0.5) * width, F.lit(west) + (F.col("cell.j") + 0.5) * width)
+        # Half the diagonal bounds the arc, hence the chord, from the centre to any point of the cell.
+        reach = 2 * radians(width) * sqrt(0.5) + 1e-9
+        cells = _once(cells, F.struct(x.alias("_x"), y.alias("_y"), z.alias("_z")), "centre").select("cell", "cands", "centre.*")
+        measured = _once(cells, F.transform("cands", lambda s: F.struct(_chord(s).alias("chord"), s.alias("s"))), "far")
+        near = F.filter("far", lambda f: f.chord <= F.col("_least") + reach).getField("s")
+        cells = _once(measured, F.array_min("far.chord"), "_least").select("cell", F.when(F.col("cell.depth") == depth, near).otherwise(F.col("cands")).alias("cands"))
+    outside = root.select(F.struct(F.lit(-1).alias("depth"), F.lit(0).alias("i"), F.lit(0).alias("j")).alias("cell"), "cands")
+    return cells.union(outside)
+
+
+def _own_cells(area: tuple[float, float, float]):
+    """The cell of a ping at each depth; outside the area the one with all stops."""
+    south, west, side = area
+    up, right = (F.col("PositionLat") - south) / side, (F.col("PositionLon") - west) / side
+    inside = (up >= 0) & (up < 1) & (right >= 0) & (right < 1)
+
+    def cell(depth: int, i, j):
+        return F.struct(F.lit(depth).alias("depth"), i.cast("int").alias("i"), j.cast("int").alias("j"))
+
+    own = F.array(*(cell(d, F.floor(up * 4**d), F.floor(right * 4**d)) for d in range(DEEPEST + 1)))
+    return F.when(inside, own).otherwise(F.array(cell(-1, F.lit(0), F.lit(0))))
+
+
+def _chord(s):
+    x, y, z = s["x"] - F.col("_x"), s["y"] - F.col("_y"), s["z"] - F.col("_z")
+    return F.sqrt(x * x + y * y + z * z)
 
 
 def _best(cands: str):
@@ -63,70 +103,45 @@ def _best(cands: str):
         F.transform(
             F.col(cands),
             lambda s: F.struct(
-                F.sqrt(F.pow(s["x"] - F.col("_x"), 2) + F.pow(s["y"] - F.col("_y"), 2) + F.pow(s["z"] - F.col("_z"), 2)).alias("chord"),
+                _chord(s).alias("chord"),
                 s["stop_id"].alias("stop_id"),
             ),
         )
     )
 
 
-def _resolve(pings_xyz: DataFrame, stops_xyz: DataFrame, sides: list[float], broadcast: bool) -> DataFrame:
-    """Adds ``_hit`` (chord, stop_id) from the first level whose answer is provably nearest."""
-    df = pings_xyz
-    best = None
-    for i, side in enumerate(sides):
-        cells = _candidate_cells(stops_xyz, side).withColumnRenamed("cands", f"_c{i}")
-        cells = F.broadcast(cells) if broadcast else cells
-        df = df.withColumn("cx", _cell("_x", side)).withColumn("cy", _cell("_y", side)).withColumn("cz", _cell("_z", side))
-        df = df.join(cells, ["cx", "cy", "cz"], "left").drop("cx", "cy", "cz")
-        b = _best(f"_c{i}")
-        ok = b["chord"] <= F.lit(side)
-        best = F.when(ok, b) if best is None else best.when(ok, b)
-    return df.withColumn("_hit", best.otherwise(F.lit(None)))
-
-
 def _located():
     """True for rows with both coordinates; a NaN is as good as none."""
     lat, lon = F.col("PositionLat"), F.col("PositionLon")
     return lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
 
 
-def nearest_stop(pings: DataFrame, catalogue: DataFrame, levels_m=LEVELS_M) -> DataFrame:
+def nearest_stop(pings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every ping with its exact nearest catalogued stop (name, uid, metres to 2 decimals).
 
-    The finest cubes resolve almost every ping in one map-side pass; only the
-    pings still unresolved are written (checkpointed) and go on to coarser
-    cubes. The last level's cubes are wider than the sphere, so every ping with
-    coordinates is resolved exactly. Pings without both coordinates (null or
-    NaN) keep nulls. Repeated pings are kept. Candidates and names are broadcast
+    Pings without both coordinates (null or NaN) keep nulls, as do all if no stop
+    has coordinates. Repeated pings are kept. The cells and names are broadcast
     below ``MAX_BROADCAST_BYTES``, else joined by a shuffle.
     """
+    spark = pings.sparkSession
     stops = catalogue.filter("has_coords").select("stop_id", "lat", "lon")
-    n_stops = stops.count()
-    broadcast = 27 * CANDIDATE_BYTES * n_stops <= MAX_BROADCAST_BYTES
-    stops_xyz = _with_xyz(stops, "lat", "lon").select("stop_id", "_x", "_y", "_z")
-    todo = _with_xyz(pings, "PositionLat", "PositionLon").withColumn("_has", _located() & F.lit(n_stops > 0))
-    # Cubes of side 2.0 contain the whole unit sphere within any 27-neighbourhood.
-    sides = [m / EARTH_RADIUS_M for m in levels_m] + [2.0]
-    done = None
-    for side in sides:
-        step = _resolve(todo, stops_xyz, [side], broadcast)
-        step = step.drop(*[c for c in step.columns if c.startswith("_c")])
-        open_ = F.col("_has") & F.col("_hit").isNull()
-        settled = step.filter(~open_)
-        done = settled if done is None else done.unionByName(settled)
-        left = step.filter(open_).checkpoint()
-        if left.limit(1).count() == 0:
-            break
-        todo = left.drop("_hit")
-    else:
-        done = done.unionByName(left)
     names = catalogue.select(F.col("stop_id").alias("_sid"), F.col("name_zh").alias("nearest_stop_name"), F.col("stop_uid").alias("nearest_stop_uid"))
-    # One row per stop: bounded by the stop count checked above.
-    names = F.broadcast(names) if broadcast else names
-    out = done.join(names, F.col("_hit.stop_id") == F.col("_sid"), "left")
-    out = out.withColumn("distance_m", F.round(chord_to_arc_m(F.col("_hit.chord")), 2))
-    return out.drop("_x", "_y", "_z", "_has", "_hit", "_sid")
+    area = _area(stops)
+    if area is None:
+        return pings.join(names.limit(0).drop("_sid"), F.lit(False), "left").withColumn("distance_m", F.lit(None).cast("double"))
+    path = f"{checkpoint_root(spark)}/stop-cells-{uuid.uuid4().hex}"
+    write_table(stop_cells(stops, area), path)
+    cells = spark.read.parquet(path)
+    broadcast = cells.agg(F.sum(F.size("cands"))).first()[0] * CANDIDATE_BYTES <= MAX_BROADCAST_BYTES
+    cells, names = (F.broadcast(t) if broadcast else t for t in (cells, names))
+    own = F.when(_located(), _own_cells(area))
+    # A ping without coordinates asks for no cell; every other one finds exactly one.
+    asked = _with_xyz(pings, "PositionLat", "PositionLon").withColumn("_own", own)
+    found = asked.filter("_own IS NOT NULL").withColumn("cell", F.explode("_own")).join(cells, "cell").withColumn("_hit", _best("cands"))
+    found = found.join(names, F.col("_hit.stop_id") == F.col("_sid"))
+    found = found.select(*pings.columns, "nearest_stop_name", "nearest_stop_uid", F.round(chord_to_arc_m(F.col("_hit.chord")), 2).alias("distance_m"))
+    nowhere = pings.filter(~_located())
+    return found.unionByName(nowhere, allowMissingColumns=True)
 
 
 def route_candidates(route_stops_dedup: DataFrame) -> DataFrame:

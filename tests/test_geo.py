@@ -53,3 +53,25 @@ def test_route_search_and_unknown_route(spark):
     assert got["t1"][0] == "UB" and abs(got["t1"][1] - round(_hav((23.09, 120.0), (23.1, 120.0)), 2)) < 0.011
     assert got["t2"] == (None, None)
     assert got["t3"] == (None, None)
+
+
+def test_adaptive_cells_are_exact_for_dense_and_sparse_stops(spark):
+    rnd = random.Random(8)
+    centres = [(25.0, 121.5), (22.6, 120.3)]
+    stops = [(i, 23 + 2 * rnd.random(), 120 + 2 * rnd.random()) for i in range(60)]
+    stops += [(100 + i, *(c + rnd.gauss(0, 0.01) for c in centres[i % 2])) for i in range(900)]
+    stops += [(2000 + i, 24.0, 121.0) for i in range(60)]  # More stops at one place than a cell should hold.
+    places = [(s[1] + rnd.gauss(0, 0.02), s[2] + rnd.gauss(0, 0.02)) for s in stops[::3]] + [(24.0, 121.0), (90.0, 0.0), (-24.0, -59.0), (20.1, 179.9)]
+    places += [(21 + 5 * rnd.random(), 119 + 4 * rnd.random()) for _ in range(100)]
+    cat = spark.createDataFrame([(i, f"s{i}", f"U{i}", a, b, True) for i, a, b in stops],
+                                "stop_id int, name_zh string, stop_uid string, lat double, lon double, has_coords boolean")
+    pings = spark.createDataFrame([(k, *p) for k, p in enumerate(places)] + [(-1, None, 1.0), (-2, float("nan"), 1.0)], "k int, PositionLat double, PositionLon double")
+    found = {r.k: r for r in geo.nearest_stop(pings, cat).collect()}
+    assert len(found) == len(places) + 2 and found[-1].distance_m is found[-2].distance_m is None
+    for k, p in enumerate(places):
+        best = min(_hav(p, s[1:]) for s in stops)
+        own = next(s for s in stops if f"U{s[0]}" == found[k].nearest_stop_uid)
+        assert abs(_hav(p, own[1:]) - best) < 1e-3 and abs(found[k].distance_m - best) < 0.011
+    assert found[len(stops[::3])].nearest_stop_uid == "U2000"
+    nothing = geo.nearest_stop(pings, cat.limit(0)).collect()
+    assert len(nothing) == len(places) + 2 and all(r.distance_m is None for r in nothing)
