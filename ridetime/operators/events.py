@@ -143,7 +143,7 @@ def distinct_profile(df: DataFrame) -> DataFrame:
     aggs = []
     for c in df.columns:
         col = F.col(f"`{c}`")
-        aggs.append((F.count_distinct(col) + F.max(col.isNull().cast("int"))).alias(c))
+        aggs.append((F.count_distinct(col) + F.coalesce(F.max(col.isNull().cast("int")), F.lit(0))).alias(c))
     wide = df.agg(*aggs)
     return _unpivot(wide, df.columns, "n_distinct")
 
