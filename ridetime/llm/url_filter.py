@@ -35,63 +35,81 @@ def longest_rule(rules: dict[str, str]) -> Column:
     return F.coalesce(*(F.when(fits(rule), rule) for rule in sorted(rules, key=len, reverse=True)), F.lit(None).cast("string"))
 
 
-def branches(rows: DataFrame, level: int, least_urls: int, strength: float, alike: float) -> DataFrame:
-    """What each path segment at ``level`` adds to its node: ``(host, template, segment, name, urls, new_known, new_share)``."""
-    node = ["host", "template", "known", "share"]
-    counts = rows.groupBy(*node, F.get("parts", F.lit(level)).alias("segment")).agg(F.count("*").alias("urls"), F.count_if(F.col("ruled") == "block").alias("b"), F.count("ruled").alias("n"))
-    segments = stored(counts.withColumn("name", F.when(F.col("urls") >= least_urls, F.col("segment")).otherwise("*")), "segments")
-    named = segments.groupBy(*node, "name").agg(*(F.sum(x).alias(x) for x in ("urls", "b", "n"))).withColumn("rate", F.when(F.col("n") >= 3, F.col("b") / F.col("n")))
-    named = stored(named, "branches")
-    # Siblings with equal shares are one row here, with the labels that each has on average.
-    rates = named.where("rate is not null").groupBy("host", "template", "rate").agg(F.sum("b").alias("b"), F.sum("n").alias("n"), F.avg("n").alias("each"))
-    siblings = Window.partitionBy("host", "template").orderBy("rate")
-    each, before = F.col("each"), F.lag("each").over(siblings)
-    pooled = (F.col("rate") * each + F.lag("rate").over(siblings) * before) / (each + before)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / each + 1 / before))
-    rates = rates.withColumn("apart", F.coalesce(F.col("rate") - F.lag("rate").over(siblings) > alike * error, F.lit(True)).cast("int"))
-    rates = rates.withColumn("group", F.sum("apart").over(siblings))
-    merged = Window.partitionBy("host", "template", "group")
-    rates = rates.select("host", "template", "rate", F.sum("b").over(merged).alias("all_b"), F.sum("n").over(merged).alias("all_n"))
-    b, n = F.coalesce("all_b", "b"), F.coalesce("all_n", "n")
-    # A branch that has all labels of its parent adds no evidence.
-    share = F.when(F.col("n") == F.col("known"), F.col("share")).otherwise((b + strength * F.col("share")) / (n + strength))
-    judged = named.join(rates, ["host", "template", "rate"], "left").select("host", "template", "name", F.col("urls").alias("reached"), F.col("n").alias("new_known"), share.alias("new_share"))
-    return stored(segments.select("host", "template", "segment", "name").join(judged, ["host", "template", "name"]), "judged")
-
-
-def with_templates(urls: DataFrame, least_urls: int = 3, strength: float = 4.0, alike: float = 1.96) -> DataFrame:
+def segment_names(urls: DataFrame, most_names: int, stands_out: float, least_urls: int) -> DataFrame:
+    """``(host, names)``: for each place in a host's paths, the segments there that keep their names.
+
+    All places are counted at once, however deep the paths are.
+    """
+    segments = urls.select("host", F.posexplode("parts").alias("level", "segment")).groupBy("host", "level", "segment").agg(F.count("*").alias("urls"))
+    segments = stored(segments, "segments")
+    places = segments.groupBy("host", "level").agg(F.count("*").alias("values"), F.sum("urls").alias("all_urls"))
+    often = F.greatest(stands_out * F.col("all_urls") / F.col("values"), F.col("all_urls") / 1000, F.lit(least_urls))
+    least = F.when(F.col("values") <= most_names, least_urls).otherwise(often)
+    named = F.when((F.col("urls") >= least) & (F.col("segment") != ""), F.col("segment"))
+    places = segments.join(places, ["host", "level"]).groupBy("host", "level").agg(F.collect_list(named).alias("names"))
+    return places.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("level", "names"))).getField("names").alias("names"))
+
+
+def branch_labels(templates: DataFrame, alike: float) -> DataFrame:
+    """Labels of each branch of the tree, ``(node, n, group_b, group_n)``, those of siblings with a like share included.
+
+    ``templates(nodes, b, n)`` has the numbers of all branches on a template's
+    way, the host first, and its own labels.
+    """
+    steps = F.transform("nodes", lambda node, i: F.struct(node.alias("node"), F.get("nodes", i - 1).alias("parent")))
+    nodes = templates.select(F.inline(steps), "b", "n").groupBy("node", "parent").agg(F.sum("b").alias("b"), F.sum("n").alias("n"))
+    nodes = nodes.withColumn("rate", F.when((F.col("n") >= 3) & F.col("parent").isNotNull(), F.col("b") / F.col("n")))
+    siblings = Window.partitionBy("parent").orderBy("rate", "node")
+    before_b, before_n = F.lag("b").over(siblings), F.lag("n").over(siblings)
+    pooled = (F.col("b") + before_b) / (F.col("n") + before_n)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n") + 1 / before_n))
+    # Branches with few labels have no rate; they are taken out first, as none of them joins a group.
+    judged = nodes.where("rate is not null").withColumn("apart", F.coalesce(F.col("rate") - F.lag("rate").over(siblings) > alike * error, F.lit(True)).cast("int"))
+    group = Window.partitionBy("parent", "group")
+    judged = judged.withColumn("group", F.sum("apart").over(siblings)).select(
+        "node", "n", F.sum("b").over(group).alias("group_b"), F.sum("n").over(group).alias("group_n"))
+    return judged.union(nodes.where("rate is null").select("node", "n", "b", "n"))
+
+
+def with_templates(urls: DataFrame, most_names: int = 20, stands_out: float = 10.0, least_urls: int = 3, strength: float = 4.0, alike: float = 1.96) -> DataFrame:
     """Adds to ``urls(host, path, ruled, ...)`` each url's ``template`` and the template's smoothed ``share`` of blocked urls.
 
-    A segment keeps its name if at least ``least_urls`` urls have it after the
-    same template; others vary, and ``*`` stands for them. So no single segment
-    has enough labels to decide for all under a wildcard. An empty last segment
-    marks the end of the url. A branch that fewer than ``least_urls`` urls reach
-    is not followed further.
+    A place in a host's paths varies if it has more than ``most_names``
+    different segments. ``*`` then stands for them, except for those that have
+    ``stands_out`` times as many urls as the average one, and at least a
+    thousandth of all urls there. So the number of names at a place is bounded,
+    whatever the size of the crawl. No segment with fewer than ``least_urls``
+    urls keeps its name. An empty last segment marks the end of the url.
 
-    Starting at the share of all labelled urls, each level adds ``strength``
+    Starting at the share of all labelled urls, each branch adds ``strength``
     urls of its parent's share to its own labels. Siblings with at least three
-    labels each merge while two neighbours in order of share differ by less than
-    ``alike`` standard errors.
+    labels each count together while two neighbours in order of share differ by
+    less than ``alike`` standard errors.
+
+    The number of Spark jobs does not depend on the depth of the paths.
     """
     parts = F.split(F.concat(F.regexp_replace("path", "^/", ""), F.lit("/")), "/")
     urls = stored(urls.withColumn("parts", parts), "urls")
-    hosts = stored(urls.groupBy("host").agg(F.count_if(F.col("ruled") == "block").alias("b"), F.count("ruled").alias("known")), "hosts")
-    bad, known = hosts.agg(F.sum("b"), F.sum("known")).first()
-    share = F.lit(((bad or 0) + 1) / ((known or 0) + 4))
-    hosts = hosts.select("host", "known", ((F.col("b") + strength * share) / (F.col("known") + strength)).alias("share"))
-    rows, done, level = urls.join(hosts, "host").withColumn("template", F.lit("")), [], 0
-    while True:
-        found = branches(rows, level, least_urls, strength, alike)
-        template = F.concat("template", F.lit("/" if level else ""), "name")
-        new = {"template": template, "known": F.col("new_known"), "share": F.col("new_share")}
-        placed = rows.withColumn("segment", F.get("parts", F.lit(level))).join(found, ["host", "template", "segment"])
-        level += 1
-        further = (F.size("parts") > level) & (F.col("reached") >= least_urls)
-        placed = stored(placed.withColumn("further", further).withColumns(new).select(*rows.columns, "further"), "urls")
-        done.append(placed.where("not further").drop("further"))
-        rows = placed.where("further").drop("further")
-        if rows.isEmpty():
-            return reduce(DataFrame.union, done).drop("parts", "known")
+    names = segment_names(urls, most_names, stands_out, least_urls)
+    general = F.transform("parts", lambda x, i: F.when((x == "") | F.array_contains(F.get("names", i), x), x).otherwise("*"))
+    urls = stored(urls.join(names, "host").withColumn("template", F.array_join(general, "/")).drop("parts", "names"), "urls")
+
+    templates = urls.groupBy("host", "template").agg(F.count_if(F.col("ruled") == "block").alias("b"), F.count("ruled").alias("n"))
+    way = F.split("template", "/")
+    nodes = F.transform(F.sequence(F.lit(0), F.size(way)), lambda k: F.xxhash64("host", k, F.array_join(F.slice(way, F.lit(1), k), "/")))
+    templates = stored(templates.withColumn("nodes", nodes), "templates")
+    bad, known = templates.agg(F.sum("b"), F.sum("n")).first()
+    start = F.struct(F.lit(-1).cast("long").alias("n"), F.lit(((bad or 0) + 1) / ((known or 0) + 4)).alias("share"))
+
+    def towards_parent(parent: Column, branch: Column) -> Column:
+        share = (branch["group_b"] + strength * parent["share"]) / (branch["group_n"] + strength)
+        # A branch that has all labels of its parent adds no evidence.
+        return F.struct(branch["n"].alias("n"), F.when(branch["n"] == parent["n"], parent["share"]).otherwise(share).alias("share"))
+
+    steps = templates.select("host", "template", F.posexplode("nodes").alias("level", "node")).join(branch_labels(templates, alike), "node")
+    steps = steps.groupBy("host", "template").agg(F.sort_array(F.collect_list(F.struct("level", "n", "group_b", "group_n"))).alias("steps"))
+    shares = steps.select("host", "template", F.aggregate("steps", start, towards_parent)["share"].alias("share"))
+    return urls.join(stored(shares, "shares"), ["host", "template"])
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], most_blocked: float = 0.7) -> DataFrame:

@@ -245,3 +245,13 @@ def test_sections_deep_in_a_path_are_judged_apart(spark):
     rules = {"a.org/x/y/z/v/good/known": "allow", "a.org/x/y/z/v/bad/known": "block"}
     found = {(r.path.split("/")[5], r.verdict, r.template) for r in url_filter.judge_urls(rows, rules).collect()}
     assert found == {("good", "allow", "x/y/z/v/good/*/"), ("bad", "block", "x/y/z/v/bad/*/")}
+
+
+def test_a_place_with_many_different_segments_gets_one_template_for_each_kind_of_page(spark):
+    urls = [f"http://a.com/user/{k}/{page}" for k in range(200) for page in ("posts", "spam", "likes")] + ["http://a.com/" + "trap/" * 1000] * 3
+    rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    # Rules cover the pages of the users whose numbers begin with 1: their spam pages are blocked.
+    rules = {f"a.com/user/{k}/{page}": "block" if page == "spam" else "allow" for k in (1, 12, 17, 20, 33) for page in ("posts", "spam")}
+    found = url_filter.judge_urls(rows, rules).where("not path like '/trap%'")
+    pages = {(r.template, r.verdict) for r in found.where("rule is null").collect()}
+    assert pages == {("user/*/posts/", "allow"), ("user/*/spam/", "block"), ("user/*/likes/", "allow")}
