@@ -26,22 +26,27 @@ def dwell_times(pings: DataFrame, route_stops: DataFrame, radius_m: float = 100.
     lowest position does. A vehicle may be at two neighbouring stops at once.
 
     Pings meet only the stops of their sub-route in their own or a neighbouring
-    band of latitude as high as the radius. Numbering a vehicle's pings and
-    finding its runs share one shuffle.
+    band of latitude as high as the radius. Runs are found for each vehicle and
+    day. Those that hold a day's first or last ping may go on across midnight
+    and are then stitched together, so no task sorts a vehicle's whole history.
     """
+    if max_gap_s > 86_400:
+        raise ValueError("pings of a visit can be a day apart at most")
     vehicle = ["PlateNumb", "SubRouteID"]
-    in_time = Window.partitionBy(*vehicle).orderBy("time")
+    in_time = Window.partitionBy(*vehicle, "_day").orderBy("time")
     band_height = math.degrees(radius_m / EARTH_RADIUS_M) * 1.001
 
     def band(lat: str) -> Column:
         return F.floor(F.col(lat) / band_height)
 
     located = _located(pings).select(*vehicle, feed_wall_clock("GPSTime").alias("time"), "PositionLat", "PositionLon").dropna()
-    before = F.lag("time").over(Window.partitionBy(*vehicle).orderBy("time", "PositionLat", "PositionLon"))
+    located = located.withColumn("_day", F.to_date("time"))
+    before = F.lag("time").over(Window.partitionBy(*vehicle, "_day").orderBy("time", "PositionLat", "PositionLon"))
     single = located.withColumn("_before", before).filter(F.col("_before").isNull() | (F.col("_before") < F.col("time")))
     after_gap = epoch_seconds("time") - epoch_seconds("_before") > max_gap_s
     numbered = single.withColumns({
         "_n": F.row_number().over(in_time),
+        "_last": F.lead("time").over(in_time).isNull(),
         "_trip": F.sum(F.coalesce(after_gap, F.lit(False)).cast("int")).over(in_time),
         "_band": band("PositionLat"),
     })
@@ -54,8 +59,19 @@ def dwell_times(pings: DataFrame, route_stops: DataFrame, radius_m: float = 100.
 
     # Within a run, the ping's number and its rank among the pings at the stop grow together.
     stop = [*vehicle, "StopUID", "StopNameZh_tw"]
-    run = F.col("_n") - F.row_number().over(Window.partitionBy(*stop).orderBy("time"))
-    visits = at_stop.withColumn("_run", run).groupBy(*stop, "_trip", "_run").agg(
-        F.min("time").alias("arrived_at"), F.max("time").alias("left_at"), F.count("*").alias("n_pings"))
+    run = F.col("_n") - F.row_number().over(Window.partitionBy(*stop, "_day").orderBy("time"))
+    visits = at_stop.withColumn("_run", run).groupBy(*stop, "_day", "_trip", "_run").agg(
+        F.min("time").alias("arrived_at"), F.max("time").alias("left_at"), F.count("*").alias("n_pings"),
+        (F.min("_n") == 1).alias("_from_start"), F.max("_last").alias("_to_end"))
+
+    # Only visits at a day's border are put in order over all days; the others keep their day as a key.
+    visits = visits.withColumn("_inner_day", F.when(~F.col("_from_start") & ~F.col("_to_end"), F.col("_day")))
+    in_order = Window.partitionBy(*stop, "_inner_day").orderBy("arrived_at")
+    visits = visits.withColumn("_left_before", F.lag("left_at").over(in_order))
+    pause = epoch_seconds("arrived_at") - epoch_seconds("_left_before")
+    goes_on = F.col("_from_start") & F.lag("_to_end").over(in_order) & (pause <= max_gap_s)
+    visits = visits.withColumn("_new", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+    visits = visits.withColumn("_visit", F.sum("_new").over(in_order)).groupBy(*stop, "_inner_day", "_visit").agg(
+        F.min("arrived_at").alias("arrived_at"), F.max("left_at").alias("left_at"), F.sum("n_pings").alias("n_pings"))
     return visits.select(*stop, "arrived_at", "left_at", "n_pings",
                          (epoch_seconds("left_at") - epoch_seconds("arrived_at")).cast("long").alias("dwell_seconds"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from ridetime.functions.timeparse import feed_wall_clock, weekday_name
 from ridetime.schemas import ACTUAL_DISPATCH
@@ -139,12 +140,21 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def distinct_profile(df: DataFrame) -> DataFrame:
-    """Exact distinct values per column, a null counting as one more value."""
-    aggs = []
-    for c in df.columns:
-        col = F.col(f"`{c}`")
-        aggs.append((F.count_distinct(col) + F.coalesce(F.max(col.isNull().cast("int")), F.lit(0))).alias(c))
-    wide = df.agg(*aggs)
+    """Exact distinct values per column, a null counting as one more value.
+
+    Each row gives one narrow ``(column, value)`` pair per column. Equal pairs
+    are dropped before the shuffle and again after it, and only numbers of
+    pairs are summed up, so no column's values meet in one task.
+    """
+
+    def comparable(f: StructField) -> Column:
+        c = F.col(f"`{f.name}`")
+        # Adding zero makes -0.0 and 0.0 one text.
+        return (c + F.lit(0.0) if f.dataType.typeName() in ("double", "float") else c).cast("string")
+
+    pairs = F.array(*(F.struct(F.lit(i).alias("column"), comparable(f).alias("value")) for i, f in enumerate(df.schema)))
+    distinct = df.select(F.inline(pairs)).distinct()
+    wide = distinct.agg(*(F.count_if(F.col("column") == i).alias(c) for i, c in enumerate(df.columns)))
     return _unpivot(wide, df.columns, "n_distinct")
 
 

@@ -22,13 +22,16 @@ import math
 import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridetime.operators.trips import SEG
+
 FEATURES = ["route_code", "mean_minutes", "minutes_from_midnight", "weekday"]
 
 
@@ -52,6 +55,8 @@ class GBTParams:
 
 # Preset for one segment's model: 500 trees, about 31 leaves, rate 0.05, 20 rows per leaf.
 SEGMENT_PRESET = GBTParams(max_iter=500, max_depth=5, step_size=0.05, min_instances_per_node=20)
+# Preset for comparing feature sets: fewer, faster steps, and the same for every set.
+COMPARISON_PRESET = GBTParams(max_iter=20, max_depth=4, step_size=0.2, min_instances_per_node=20)
 
 
 def _nominal(col: str, n: int):
@@ -305,6 +310,36 @@ def fit_feature_set(train: DataFrame, feature_set: str, params: GBTParams = GBTP
     return PipelineModel(stages=list(indexers.stages) + list(head.stages))
 
 
+def feature_set_predictions(rows: DataFrame, segments: list[Row], n_routes: int, params: GBTParams, parallelism: int = 4) -> DataFrame:
+    """Test trips of ``segments`` as each feature set predicts them: ``(feature_set, segment, actual, predicted, travel_s)``.
+
+    ``rows`` are encoded trips with holiday flags. 'single' and 'holiday' are
+    fitted for each segment on its own training trips, 'naive' and 'encoded'
+    once on those of all segments. All sets predict the same trips, and no
+    model sees a test trip. A segment (``n``: its training trips) too small for
+    a tree to split is predicted by its training mean.
+    """
+
+    def of(df: DataFrame, some: list[Row]) -> DataFrame:
+        return df.filter(reduce(Column.__or__, (reduce(Column.__and__, (F.col(c) == s[c] for c in SEG)) for s in some)))
+
+    train, test = rows.filter("split = 'train'"), of(rows.filter("split = 'test'"), segments)
+
+    def predict(name: str, features: str, own: Row | None = None) -> DataFrame:
+        fit_rows, new_rows = (train, test) if own is None else (of(train, [own]), of(test, [own]))
+        if own is not None and own["n"] < 2 * params.min_instances_per_node:
+            scored = new_rows.withColumn("predicted", F.col("mean_minutes"))
+        else:
+            model = fit_feature_set(fit_rows, features, params, n_routes)
+            scored = model.transform(feature_frame(new_rows, features, n_routes))
+        return scored.select(F.lit(name).alias("feature_set"), *SEG, F.col("label").alias("actual"), "predicted", "travel_s")
+
+    fits = [("naive", "naive_network"), ("encoded", "target_encoded")]
+    fits += [(name, features, s) for s in segments for name, features in (("single", "single_segment"), ("holiday", "holiday"))]
+    with ThreadPoolExecutor(parallelism) as pool:
+        return reduce(DataFrame.unionByName, pool.map(lambda fit: predict(*fit), fits))
+
+
 def fit_segment_model(train_one_segment: DataFrame, params: GBTParams = SEGMENT_PRESET) -> PipelineModel:
     """The single-segment preset (minute of day, weekday): one stop pair's own boosted model."""
     return fit_feature_set(train_one_segment, "single_segment", params)

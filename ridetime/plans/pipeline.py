@@ -45,10 +45,11 @@ ROWS_PER_FILE = 2_000_000
 FEED = ("stop_events", "feed_files")
 NETWORK = (*FEED, "bus_stops", "network_overrides")
 REQUESTS = (*NETWORK, "journey_requests")
+HOLIDAYS = (*NETWORK, "holiday_calendar")
 #: Source tables of the stages that do not read all of ``NETWORK``, or read more.
 STAGE_SOURCES = dict.fromkeys(
     ["file_audit", "rejected_files", "accepted_events", "clean_events", "cleaning_counts", "route_vocabulary", "stop_traffic", "stop_sequences"], FEED
-) | dict.fromkeys(["validated_requests", "rejected_requests", "baseline_journey_legs", "predicted_journey_legs", "predicted_journeys"], REQUESTS)
+) | dict.fromkeys(["validated_requests", "rejected_requests", "baseline_journey_legs", "predicted_journey_legs", "predicted_journeys"], REQUESTS) | {"feature_set_predictions": HOLIDAYS}
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,7 @@ class Pipeline:
         return df
 
     def stage_path(self, name: str) -> str:
-        return f"{self._folder(STAGE_SOURCES.get(name, NETWORK))}/{name}"
+        return f"{self._folder(STAGE_SOURCES.get(name.split("/")[0], NETWORK))}/{name}"
 
     # -- ingest ---------------------------------------------------------
     def file_audit(self) -> DataFrame:

@@ -298,13 +298,30 @@ def same_day_travel_times(spark: SparkSession, base_dir: str, origin: str | None
     return tr.named_stop_travel_times(p.clean_events(), origin, destination, direction, int(window_h * 3600), routes, same_day=True)
 
 
-def _busiest_named_pair(p: Pipeline, which: str = "true") -> tuple[str, str, str] | None:
+def _most_trained_pair(p: Pipeline) -> tuple[str, str, str] | None:
+    """Stop names and direction of the segment with most training trips; None without any.
+
+    Each is the most frequent one among the route's events at its stop, by itself; ties go to the lowest text.
+    """
+    top = p.trip_samples().filter("split = 'train'").groupBy(*SEG).count().orderBy(F.desc("count"), *SEG).first()
+    if top is None:
+        return None
+
+    def most_frequent(column: str, stop_id: int) -> str:
+        there = p.clean_events().filter((F.col("route") == top["route"]) & (F.col("stop_id") == stop_id)).dropna(subset=[column])
+        found = there.groupBy(column).count().orderBy(F.desc("count"), column).first()
+        return found[column] if found else ""
+
+    return most_frequent("stop", top["depart_id"]), most_frequent("stop", top["dest_id"]), most_frequent("direction", top["depart_id"])
+
+
+def _busiest_named_pair(p: Pipeline) -> tuple[str, str, str] | None:
     """Stop names and direction of the segment with most trip samples (the default example pair); None without trips.
 
     Names come from the clean events at each stop (any event kind), the most
     frequent (name, direction) first; every tie is broken by value.
     """
-    top = p.trip_samples().filter(which).groupBy(*SEG).count().orderBy(F.col("count").desc(), *SEG).limit(1)
+    top = p.trip_samples().groupBy(*SEG).count().orderBy(F.col("count").desc(), *SEG).limit(1)
     names = p.clean_events().groupBy("route", "stop_id", "stop", "direction").count()
     a = names.select("route", F.col("stop_id").alias("depart_id"), F.col("stop").alias("o"), "direction", F.col("count").alias("n1"))
     b = names.select("route", F.col("stop_id").alias("dest_id"), F.col("stop").alias("d"), F.col("count").alias("n2"))
@@ -510,6 +527,26 @@ def tune_network_model(spark: SparkSession, base_dir: str, n_trials: int = 4, ma
     return result
 
 
+def feature_set_comparison(spark: SparkSession, base_dir: str, n_segments: int = 5) -> DataFrame:
+    """What to train on: scorecards of four feature sets on the same test trips.
+
+    These are the trips of the ``n_segments`` segments with most training trips,
+    as two of the sets need a model for each segment.
+    """
+    from ridetime.operators.models import COMPARISON_PRESET, feature_set_predictions
+
+    p = _p(spark, base_dir)
+    trips = p.encoded().groupBy(*SEG).agg(F.count_if(F.col("split") == "train").alias("n"), F.count_if(F.col("split") == "test").alias("tests"))
+    segments = trips.filter("n > 0 AND tests > 0").orderBy(F.desc("n"), *SEG).limit(n_segments).collect()
+    if not segments:
+        return spark.createDataFrame([], "feature_set string, route string, depart_id int, dest_id int, n bigint, loose_pct double, "
+                                         "strict_pct double, p90_abs_error double, r2 double, rmse double, mae double")
+    rows = fe.with_holidays(p.encoded(), p.source("holiday_calendar"))
+    n_routes = p.route_vocabulary().agg(F.max("route_code")).first()[0] + 1
+    scored = p.stage(f"feature_set_predictions/{n_segments}", lambda: feature_set_predictions(rows, segments, n_routes, COMPARISON_PRESET))
+    return me.feature_set_scorecard(scored)
+
+
 # ---------------------------------------------------------------- journeys
 
 
@@ -650,7 +687,7 @@ def stop_pair_model(spark: SparkSession, base_dir: str, origin: str | None = Non
 
     p = _p(spark, base_dir)
     if None in (origin, destination, direction):
-        pair = _busiest_named_pair(p, "split = 'train'")
+        pair = _most_trained_pair(p)
         if pair is None:
             return spark.createDataFrame([], "plate string, departure_time timestamp_ntz, label double, baseline double, predicted double")
         origin, destination, direction = pair

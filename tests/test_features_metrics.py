@@ -59,3 +59,30 @@ def test_regression_metrics_overall_row(spark):
     got = {r["route"]: (r["n"], round(r["rmse"], 6), round(r["mae"], 6)) for r in me.regression_metrics(df).collect()}
     assert got["a"] == (2, 2.0, 2.0)
     assert got[None] == (3, round((8 / 3) ** 0.5, 6), round(4 / 3, 6))
+
+
+def _two_subsets(spark):
+    """Weekday trips of 10 and 20 minutes, a weekend trip of 30: the pooled mean is 20."""
+    rows = [("r", 1, 2, "weekday", 10.0, 10.0), ("r", 1, 2, "weekday", 20.0, 18.5), ("r", 1, 2, "weekend", 30.0, 33.0), ("r", 1, 2, "weekend", 9.0, None)]
+    return spark.createDataFrame(rows, "route string, depart_id int, dest_id int, subset string, actual double, predicted double")
+
+
+def test_subsets_are_judged_by_their_common_mean(spark):
+    got = {r.subset: r for r in me.split_scorecard(_two_subsets(spark)).collect()}
+    assert {k: (r.n, r.pooled_mean, r.loose_pct, r.strict_pct, r.mae) for k, r in got.items()} == {
+        "weekday": (2, 20.0, 100.0, 50.0, 0.75), "weekend": (1, 20.0, 0.0, 0.0, 3.0)}
+
+
+def test_models_are_compared_per_segment_and_overall(spark):
+    rows = _two_subsets(spark).drop("subset")
+    exact = rows.withColumn("predicted", F.col("actual"))
+    got = {(r.model, r.route): (r.mae, r.rmse, r.loose_pct) for r in me.compare_models({"a": rows, "b": exact}).collect()}
+    assert got == {("a", "r"): (1.5, 1.94, 66.67), ("a", None): (1.5, 1.94, 66.67), ("b", "r"): (0.0, 0.0, 100.0), ("b", None): (0.0, 0.0, 100.0)}
+
+
+def test_speeds_outside_the_bounds_are_implausible(spark):
+    trips = [("r", 1, 2, dt.datetime(2025, 3, 3, h), m) for h, m in ((8, 10.0), (8, 20.0), (9, 2.0))] + [("r", 3, 4, dt.datetime(2025, 3, 3, 8), 5.0)]
+    trips = spark.createDataFrame(trips, "route string, depart_id int, dest_id int, departure_time timestamp_ntz, travel_minutes double")
+    metres = spark.createDataFrame([("r", 1, 2, 5000.0)], "route string, depart_id int, dest_id int, distance_m double")
+    got = {(r.depart_id, r.hour): (r.n_trips, r.median_kmh, r.implausible) for r in fe.speed_profile(trips, metres).collect()}
+    assert got == {(1, 8): (2, 20.0, False), (1, 9): (1, 150.0, True), (1, None): (3, 30.0, False), (3, 8): (1, None, True), (3, None): (1, None, True)}

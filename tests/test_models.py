@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from ridetime.operators import models as mo
+from ridetime.operators.metrics import feature_set_scorecard
 
 
 def test_pareto_front_and_choice(spark):
@@ -83,3 +84,19 @@ def test_feature_sets_fit_and_score(spark):
     seg = df.filter("route = 'R0'")
     m = mo.fit_segment_model(seg, mo.GBTParams(max_iter=5, max_depth=5, step_size=0.05, min_instances_per_node=20))
     assert m.transform(mo.feature_frame(seg, "single_segment")).count() == seg.count()
+
+
+def test_feature_sets_are_compared_on_the_same_trips(spark):
+    # Sundays are holidays here; these trips take 30 minutes longer in every other week.
+    df = _planted(spark, n=2400).withColumn("is_holiday", (F.col("weekday") == 6) & (F.col("minutes_from_midnight") % 4 < 2))
+    df = df.withColumns({"is_long_holiday": F.lit(False), "label": F.col("label") + F.col("is_holiday").cast("int") * 30,
+                         "split": F.when(F.col("minutes_from_midnight") % 2 == 0, "train").otherwise("test")})
+    df = df.withColumn("travel_s", F.round(F.col("label") * 60).cast("long"))
+    segments = df.groupBy("route", "depart_id", "dest_id").agg(F.count("*").alias("n")).orderBy("route").limit(2).collect()
+    card = feature_set_scorecard(mo.feature_set_predictions(df, segments, 3, mo.COMPARISON_PRESET)).collect()
+    total = {r.feature_set: r for r in card if r.route is None}
+    assert set(total) == {"single", "holiday", "naive", "encoded"} and len(card) == 4 * 3
+    tests = df.filter("split = 'test' AND route IN ('R0', 'R1')").count()
+    assert {r.n for r in total.values()} == {tests}
+    # Only the set with holiday flags can know which Sundays are slow.
+    assert total["holiday"].rmse < 0.7 * min(total[x].rmse for x in ("single", "naive", "encoded"))

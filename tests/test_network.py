@@ -1,8 +1,12 @@
 """Stop ranking, sequences and greedy thinning on hand-built routes."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from ridetime.operators import network as net
+from ridetime.operators.events import for_routes
+from ridetime.schemas import ARRIVAL, DEPARTURE
 
 KM_LAT = 1 / 111.19493  # degrees of latitude per kilometre (R = 6,371 km)
 
@@ -94,3 +98,21 @@ def test_period_prefix_and_one_per_key(spark):
     assert in_period(df, prefix="2025-03-0").count() == 3 and in_period(df, prefix="2025-03-09T08").count() == 1
     got = sorted((r["k"], r["v"]) for r in one_per_key(df, ["k"], ["v", "GPSTime"]).collect())
     assert got == [("a", 1), ("b", 1)]
+
+
+def test_repeated_reports_count_once_in_the_traffic_of_a_stop_name(spark):
+    at = [datetime(2025, 3, 3, 8, m) for m in range(3)]
+    rows = [("r", "s", ARRIVAL, at[0]), ("r", "s", ARRIVAL, at[0]), ("r", "s", DEPARTURE, at[1]), ("r", "s", DEPARTURE, at[2]), ("r", "s", None, at[2]), ("r", None, ARRIVAL, at[0])]
+    clean = spark.createDataFrame(rows, "route string, stop string, event string, time timestamp_ntz")
+    assert sorted(map(tuple, net.stop_name_traffic(clean).collect()), key=str) == [("r", "s", 1, 2, 2), ("r", None, 1, 0, 1)]
+
+
+def test_routes_by_id_and_by_prefix(spark):
+    df = spark.createDataFrame([("1801",), ("1802",), ("2801",), (None,)], "route string")
+
+    def kept(**which):
+        return sorted(r.route for r in for_routes(df, **which).collect())
+
+    assert kept(routes=["1801", "2801"]) == ["1801", "2801"]
+    assert kept(prefix="18") == ["1801", "1802"]
+    assert kept(routes=["1801", "2801"], prefix="18") == ["1801"]

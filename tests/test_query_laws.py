@@ -98,3 +98,10 @@ def test_predicted_journeys_are_their_legs_scored_one_by_one(spark, small_dir):
     sums = legs.groupBy("request_id").agg(F.sum("minutes").alias("sum"), F.count("*").alias("n"))
     both = journeys.join(sums, "request_id", "full")
     assert both.filter(F.coalesce((F.abs(F.col("sum") - F.col("total_minutes")) > 1e-6) | (F.col("n") != F.col("n_legs")), F.lit(True))).count() == 0
+
+
+def test_few_training_trips_of_a_stop_pair_give_their_mean(spark, sf):
+    rows = q.stop_pair_model(spark, sf).collect()
+    trips = q.segment_trip_samples(spark, sf).filter("split = 'train'").groupBy("route", "depart_id", "dest_id").count()
+    assert rows and trips.agg(F.max("count")).first()[0] < 40
+    assert all(r.predicted == r.baseline for r in rows)
