@@ -36,18 +36,18 @@ def longest_rule(rules: dict[str, str]) -> Column:
 
 
 def segment_names(urls: DataFrame, most_names: int, stands_out: float, least_urls: int) -> DataFrame:
-    """``(host, names)``: for each place in a host's paths, the segments there that keep their names.
+    """``(host, names)``: by place in a host's paths, the segments there that keep their names.
 
     All places are counted at once, however deep the paths are.
     """
     segments = urls.select("host", F.posexplode("parts").alias("level", "segment")).groupBy("host", "level", "segment").agg(F.count("*").alias("urls"))
     segments = stored(segments, "segments")
     places = segments.groupBy("host", "level").agg(F.count("*").alias("values"), F.sum("urls").alias("all_urls"))
-    often = F.greatest(stands_out * F.col("all_urls") / F.col("values"), F.col("all_urls") / 1000, F.lit(least_urls))
-    least = F.when(F.col("values") <= most_names, least_urls).otherwise(often)
-    named = F.when((F.col("urls") >= least) & (F.col("segment") != ""), F.col("segment"))
-    places = segments.join(places, ["host", "level"]).groupBy("host", "level").agg(F.collect_list(named).alias("names"))
-    return places.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("level", "names"))).getField("names").alias("names"))
+    often = F.greatest(stands_out * F.col("all_urls") / F.col("values"), F.col("all_urls") / 1000)
+    # Most values of a varying place are rare and leave before the join.
+    named = segments.where((F.col("urls") >= least_urls) & (F.col("segment") != "")).join(places, ["host", "level"])
+    named = named.where((F.col("values") <= most_names) | (F.col("urls") >= often)).groupBy("host", "level").agg(F.collect_list("segment").alias("names"))
+    return named.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("level", "names"))).alias("names"))
 
 
 def branch_labels(templates: DataFrame, alike: float) -> DataFrame:
@@ -91,8 +91,8 @@ def with_templates(urls: DataFrame, most_names: int = 20, stands_out: float = 10
     parts = F.split(F.concat(F.regexp_replace("path", "^/", ""), F.lit("/")), "/")
     urls = stored(urls.withColumn("parts", parts), "urls")
     names = segment_names(urls, most_names, stands_out, least_urls)
-    general = F.transform("parts", lambda x, i: F.when((x == "") | F.array_contains(F.get("names", i), x), x).otherwise("*"))
-    urls = stored(urls.join(names, "host").withColumn("template", F.array_join(general, "/")).drop("parts", "names"), "urls")
+    general = F.transform("parts", lambda x, i: F.when((x == "") | F.array_contains(F.try_element_at("names", i), x), x).otherwise("*"))
+    urls = stored(urls.join(names, "host", "left").withColumn("template", F.array_join(general, "/")).drop("parts", "names"), "urls")
 
     templates = urls.groupBy("host", "template").agg(F.count_if(F.col("ruled") == "block").alias("b"), F.count("ruled").alias("n"))
     way = F.split("template", "/")
