@@ -139,6 +139,12 @@ def null_profile(df: DataFrame) -> DataFrame:
     return _unpivot(wide, df.columns, "nulls")
 
 
+def comparable_text(field: StructField) -> Column:
+    """A column's values as texts, equal only for equal values; adding zero makes -0.0 and 0.0 one text."""
+    c = F.col(f"`{field.name}`")
+    return (c + F.lit(0.0) if field.dataType.typeName() in ("double", "float") else c).cast("string")
+
+
 def distinct_profile(df: DataFrame) -> DataFrame:
     """Exact distinct values per column, a null counting as one more value.
 
@@ -146,13 +152,7 @@ def distinct_profile(df: DataFrame) -> DataFrame:
     are dropped before the shuffle and again after it, and only numbers of
     pairs are summed up, so no column's values meet in one task.
     """
-
-    def comparable(f: StructField) -> Column:
-        c = F.col(f"`{f.name}`")
-        # Adding zero makes -0.0 and 0.0 one text.
-        return (c + F.lit(0.0) if f.dataType.typeName() in ("double", "float") else c).cast("string")
-
-    pairs = F.array(*(F.struct(F.lit(i).alias("column"), comparable(f).alias("value")) for i, f in enumerate(df.schema)))
+    pairs = F.array(*(F.struct(F.lit(i).alias("column"), comparable_text(f).alias("value")) for i, f in enumerate(df.schema)))
     distinct = df.select(F.inline(pairs)).distinct()
     wide = distinct.agg(*(F.count_if(F.col("column") == i).alias(c) for i, c in enumerate(df.columns)))
     return _unpivot(wide, df.columns, "n_distinct")

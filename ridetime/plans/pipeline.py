@@ -48,7 +48,7 @@ REQUESTS = (*NETWORK, "journey_requests")
 HOLIDAYS = (*NETWORK, "holiday_calendar")
 #: Source tables of the stages that do not read all of ``NETWORK``, or read more.
 STAGE_SOURCES = dict.fromkeys(
-    ["file_audit", "rejected_files", "accepted_events", "clean_events", "cleaning_counts", "route_vocabulary", "stop_traffic", "stop_sequences"], FEED
+    ["file_audit", "rejected_files", "accepted_events", "clean_events", "cleaning_counts", "route_vocabulary", "stop_traffic", "stop_sequences", "file_profiles"], FEED
 ) | dict.fromkeys(["validated_requests", "rejected_requests", "baseline_journey_legs", "predicted_journey_legs", "predicted_journeys"], REQUESTS) | {"feature_set_predictions": HOLIDAYS}
 
 

@@ -26,6 +26,7 @@ from ridetime.sources import catalogue as cat
 from ridetime.sources import exports as exp
 from ridetime.sources import feed
 from ridetime.sources.pings import parse_pings
+from ridetime.sources.profile_store import ProfileStore
 
 SEG = ["route", "depart_id", "dest_id"]
 
@@ -69,6 +70,14 @@ def stop_event_distinct_profile(spark: SparkSession, base_dir: str) -> DataFrame
     return ev.distinct_profile(_p(spark, base_dir).source("stop_events"))
 
 
+def monthly_feed_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, nulls and distinct values per feed column and landing month, merged from stored profiles of the files."""
+    p = _p(spark, base_dir)
+    store = ProfileStore(spark, p.stage_path("file_profiles"))
+    store.add(p.source("stop_events"), p.source("feed_files"))
+    return store.by_month()
+
+
 def approx_distinct_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct values per raw feed column from mergeable sketches, exact when small."""
     return ev.approx_distinct_profile(_p(spark, base_dir).source("stop_events"))
