@@ -50,3 +50,17 @@ def test_header_mismatch_position(spark):
     )
     got = {r["file_name"]: (r["has_bom"], r["mismatch_at"]) for r in feed.audit_headers(files).collect()}
     assert got == {"a": (False, 6), "b": (False, 30), "c": (False, 2), "e": (False, 1)}
+
+
+def test_rows_of_accepted_files_are_not_shuffled(spark):
+    """Even where nothing is small enough to be broadcast by itself, as with very long lists of files."""
+    raw = spark.createDataFrame([_row("good.csv", 2)], RAW)
+    audit = spark.createDataFrame([("good.csv", False)], "file_name string, rejected boolean")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        accepted = feed.accepted_events(raw, audit)
+        plan = accepted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning" not in plan and accepted.count() == 1
