@@ -18,6 +18,7 @@ candidate array per route is broadcast and joined on the route id.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 from math import radians, sqrt
 
 from pyspark.sql import DataFrame, Window
@@ -116,29 +117,45 @@ def _located():
     return lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
 
 
-def nearest_stop(pings: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Every ping with its exact nearest catalogued stop (name, uid, metres to 2 decimals).
+@dataclass(frozen=True)
+class StopLookup:
+    """The stops of a catalogue, ready to be asked for the nearest one: build it once for any number of ``nearest_stop`` calls."""
 
-    Pings without both coordinates (null or NaN) keep nulls, as do all if no stop
-    has coordinates. Repeated pings are kept. The cells and names are broadcast
-    below ``MAX_BROADCAST_BYTES``, else joined by a shuffle.
-    """
-    spark = pings.sparkSession
+    area: tuple[float, float, float] | None
+    names: DataFrame
+    cells: DataFrame | None = None
+
+
+def stop_lookup(catalogue: DataFrame) -> StopLookup:
+    """Stores the cells of all stops with coordinates. Cells and names are broadcast below ``MAX_BROADCAST_BYTES``, else joined by a shuffle."""
+    spark = catalogue.sparkSession
     stops = catalogue.filter("has_coords").select("stop_id", "lat", "lon")
     names = catalogue.select(F.col("stop_id").alias("_sid"), F.col("name_zh").alias("nearest_stop_name"), F.col("stop_uid").alias("nearest_stop_uid"))
     area = _area(stops)
     if area is None:
-        return pings.join(names.limit(0).drop("_sid"), F.lit(False), "left").withColumn("distance_m", F.lit(None).cast("double"))
+        return StopLookup(None, names)
     path = f"{checkpoint_root(spark)}/stop-cells-{uuid.uuid4().hex}"
     write_table(stop_cells(stops, area), path)
     cells = spark.read.parquet(path)
     broadcast = cells.agg(F.sum(F.size("cands"))).first()[0] * CANDIDATE_BYTES <= MAX_BROADCAST_BYTES
     cells, names = (F.broadcast(t) if broadcast else t for t in (cells, names))
-    own = F.when(_located(), _own_cells(area))
+    return StopLookup(area, names, cells)
+
+
+def nearest_stop(pings: DataFrame, stops: DataFrame | StopLookup) -> DataFrame:
+    """Every ping with its exact nearest stop (name, uid, metres to 2 decimals) of a catalogue or its lookup.
+
+    Pings without both coordinates (null or NaN) keep nulls, as do all if no stop
+    has coordinates. Repeated pings are kept.
+    """
+    lookup = stops if isinstance(stops, StopLookup) else stop_lookup(stops)
+    if lookup.area is None:
+        return pings.join(lookup.names.limit(0).drop("_sid"), F.lit(False), "left").withColumn("distance_m", F.lit(None).cast("double"))
+    own = F.when(_located(), _own_cells(lookup.area))
     # A ping without coordinates asks for no cell; every other one finds exactly one.
     asked = _with_xyz(pings, "PositionLat", "PositionLon").withColumn("_own", own)
-    found = asked.filter("_own IS NOT NULL").withColumn("cell", F.explode("_own")).join(cells, "cell").withColumn("_hit", _best("cands"))
-    found = found.join(names, F.col("_hit.stop_id") == F.col("_sid"))
+    found = asked.filter("_own IS NOT NULL").withColumn("cell", F.explode("_own")).join(lookup.cells, "cell").withColumn("_hit", _best("cands"))
+    found = found.join(lookup.names, F.col("_hit.stop_id") == F.col("_sid"))
     found = found.select(*pings.columns, "nearest_stop_name", "nearest_stop_uid", F.round(chord_to_arc_m(F.col("_hit.chord")), 2).alias("distance_m"))
     nowhere = pings.filter(~_located())
     return found.unionByName(nowhere, allowMissingColumns=True)
