@@ -68,6 +68,30 @@ def test_model_beats_segment_mean_and_round_trips(spark, tmp_path):
     assert abs(sum(r["importance"] for r in imp) - 1.0) < 1e-9 and [r["rank"] for r in imp] == [1, 2, 3, 4]
 
 
+def test_many_routes_and_stops_need_few_bins(spark, tmp_path, monkeypatch):
+    """Each of 30 made-up routes runs at its own pace. With 8 bins at most, trees still tell them apart."""
+    monkeypatch.setattr(mo, "MOST_BINS", 8)
+    df = spark.range(6000).select(
+        F.concat(F.lit("R"), F.col("id") % 30).alias("route"), (F.col("id") % 30).cast("int").alias("route_code"),
+        (F.col("id") % 30).cast("int").alias("depart_id"), (F.col("id") % 30 + 1).cast("int").alias("dest_id"), F.lit(20.0).alias("mean_minutes"),
+        (F.col("id") % 1440).cast("int").alias("minutes_from_midnight"), (F.col("id") % 7).cast("int").alias("weekday"), F.lit(1.0).alias("weight"),
+        (20 + F.col("id") * 7 % 30).cast("double").alias("label"))
+    vocab = df.select("route", "route_code").distinct()
+    means = df.select("route", "depart_id", "dest_id", "mean_minutes").distinct()
+    params = mo.GBTParams(max_iter=30, max_depth=5, step_size=0.3, min_instances_per_node=20)
+    m = mo.fit_network_model(df, vocab, means, params)
+    assert m.model.stages[-1].getMaxBins() == 32 and m.model.stages[-1].numFeatures == 5
+    m.save(str(tmp_path / "model"))
+    again = mo.NetworkModel.load(spark, str(tmp_path / "model")).score(df)
+    assert set(again.columns) == {*df.columns, "predicted"}
+    naive = mo.fit_feature_set(df, "naive_network", params, 30)
+    assert naive.stages[-1].getMaxBins() == 32 and naive.stages[-1].numFeatures == 8
+    for scored in (m.score(df), again, naive.transform(mo.feature_frame(df, "naive_network", 30))):
+        assert scored.agg(F.max(F.abs(F.col("predicted") - F.col("label")))).first()[0] < 2
+    imp = {r.feature: r.importance for r in m.feature_importance().collect()}
+    assert set(imp) == set(mo.FEATURES) and imp["route_code"] > 0.9 and abs(sum(imp.values()) - 1) < 1e-9
+
+
 def test_missing_mean_falls_back_to_route_then_global(spark):
     enc = spark.createDataFrame([("R0", None), ("R9", None), ("R0", 5.0)], "route string, mean_minutes double")
     route_means = spark.createDataFrame([("R0", 11.0)], "route string, route_mean double")
